@@ -12,21 +12,21 @@ _NUM_RE = NUMBER_PATTERN
 _INF_RE = INFINITY_PATTERN
 
 
-def _s(c: str) -> str:
+def strip_sql(c: str) -> str:
     """Stripped text of a column."""
     return f"trim({c}, {_WS})"
 
 
-def _num(c: str) -> str:
+def number_sql(c: str) -> str:
     """Stripped text parsed as a number, null unless it is one."""
-    s = _s(c)
+    s = strip_sql(c)
     return (
         f"CASE WHEN regexp_full_match({s}, '{_NUM_RE}') OR regexp_full_match({s}, '{_INF_RE}') "
         f"THEN TRY_CAST({s} AS DOUBLE) END"
     )
 
 
-def _nonan(c: str) -> str:
+def nonan_sql(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
@@ -36,53 +36,53 @@ _STRING = [c for c in _RAW if c not in ("SeniorCitizen", "tenure", "MonthlyCharg
 
 def _norm(c: str) -> str:
     if c in _STRING:
-        return f"{_s(c)} AS {c}"
+        return f"{strip_sql(c)} AS {c}"
     if c == "MonthlyCharges":
-        return f"{_nonan(c)} AS {c}"
+        return f"{nonan_sql(c)} AS {c}"
     return c
 
 
 NORMALIZED = f"(SELECT {', '.join(_norm(c) for c in _RAW)} FROM subscriber_records)"
-AUDIT = f"(SELECT *, coalesce(TotalCharges = '', false) AS blank, {_num('TotalCharges')} AS num FROM {NORMALIZED})"
+AUDIT = f"(SELECT *, coalesce(TotalCharges = '', false) AS blank, {number_sql('TotalCharges')} AS num FROM {NORMALIZED})"
 
 STRIP_STRINGS_SQL = "SELECT " + ", ".join(
-    f"{_s(c)} AS {c}" if c in _STRING else c for c in _RAW
+    f"{strip_sql(c)} AS {c}" if c in _STRING else c for c in _RAW
 ) + " FROM subscriber_records"
 
-FLAG_BLANK_SQL = f"SELECT customerID, TotalCharges, coalesce({_s('TotalCharges')} = '', false) AS total_blank FROM subscriber_records"
+FLAG_BLANK_SQL = f"SELECT customerID, TotalCharges, coalesce({strip_sql('TotalCharges')} = '', false) AS total_blank FROM subscriber_records"
 
-TO_NUMERIC_SQL = f"SELECT customerID, TotalCharges, {_num('TotalCharges')} AS total_num FROM subscriber_records"
+TO_NUMERIC_SQL = f"SELECT customerID, TotalCharges, {number_sql('TotalCharges')} AS total_num FROM subscriber_records"
 
-FILL_MISSING_SQL = f"SELECT customerID, tenure, coalesce({_num('TotalCharges')}, 0.0) AS total_filled FROM subscriber_records"
+FILL_MISSING_SQL = f"SELECT customerID, tenure, coalesce({number_sql('TotalCharges')}, 0.0) AS total_filled FROM subscriber_records"
 
 ENCODE_TARGET_SQL = (
-    f"SELECT customerID, Churn, CAST(CASE {_s('Churn')} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER) AS label "
+    f"SELECT customerID, Churn, CAST(CASE {strip_sql('Churn')} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER) AS label "
     "FROM subscriber_records"
 )
 
 
-def _bin(c: str) -> str:
-    return f"CAST(CASE {_s(c)} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 WHEN 'Male' THEN 1 WHEN 'Female' THEN 0 END AS INTEGER)"
+def binary_sql(c: str) -> str:
+    return f"CAST(CASE {strip_sql(c)} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 WHEN 'Male' THEN 1 WHEN 'Female' THEN 0 END AS INTEGER)"
 
 
 ENCODE_BINARY_SQL = (
     "SELECT customerID, "
-    + ", ".join(f"{_bin(c)} AS {c}" for c in ["gender", "Partner", "Dependents", "PhoneService", "PaperlessBilling"])
+    + ", ".join(f"{binary_sql(c)} AS {c}" for c in ["gender", "Partner", "Dependents", "PhoneService", "PaperlessBilling"])
     + " FROM subscriber_records"
 )
 
 
 def _clean(c: str) -> str:
     if c in ("gender", "Partner", "Dependents", "PhoneService", "PaperlessBilling"):
-        return f"{_bin(c)} AS {c}"
+        return f"{binary_sql(c)} AS {c}"
     if c == "TotalCharges":
-        return f"coalesce({_num(c)}, 0.0) AS {c}"
+        return f"coalesce({number_sql(c)}, 0.0) AS {c}"
     if c == "Churn":
-        return f"CAST(CASE {_s(c)} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER) AS {c}"
+        return f"CAST(CASE {strip_sql(c)} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER) AS {c}"
     if c == "MonthlyCharges":
-        return f"{_nonan(c)} AS {c}"
+        return f"{nonan_sql(c)} AS {c}"
     if c in _STRING:
-        return f"{_s(c)} AS {c}"
+        return f"{strip_sql(c)} AS {c}"
     return c
 
 
@@ -95,7 +95,7 @@ _NO_ID = ", ".join(ATTRIBUTE_NAMES)
 
 DUPLICATE_ROWS_SQL = f"SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM {NORMALIZED})) AS BIGINT) AS duplicate_rows FROM subscriber_records"
 
-DUPLICATE_KEYS_SQL = f"SELECT CAST(count(*) - count(DISTINCT {_s('customerID')}) AS BIGINT) AS duplicate_customer_id FROM subscriber_records"
+DUPLICATE_KEYS_SQL = f"SELECT CAST(count(*) - count(DISTINCT {strip_sql('customerID')}) AS BIGINT) AS duplicate_customer_id FROM subscriber_records"
 
 DUPLICATES_IGNORING_KEY_SQL = f"SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_NO_ID} FROM {NORMALIZED})) AS BIGINT) AS duplicate_rows_excluding_customer_id FROM subscriber_records"
 
@@ -140,7 +140,7 @@ MISSING_COUNTS_ALL_COLUMNS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
     + (f" OR isnan({c})" if c == "MonthlyCharges" else "")
     + ") AS BIGINT) AS nulls, CAST("
-    + (f"count(*) FILTER (WHERE {_s(c)} = '')" if c in _STRING else "0")
+    + (f"count(*) FILTER (WHERE {strip_sql(c)} = '')" if c in _STRING else "0")
     + " AS BIGINT) AS blanks FROM subscriber_records"
     for c in _RAW
 )
@@ -231,7 +231,7 @@ UNION ALL SELECT column_name || '_p01', p01 FROM t
 UNION ALL SELECT column_name || '_p99', p99 FROM t
 """
 
-_PROFILE_TEXT = f"(SELECT {', '.join(f'{_s(c)} AS {c}' if c in _STRING else c for c in _RAW)} FROM subscriber_records)"
+_PROFILE_TEXT = f"(SELECT {', '.join(f'{strip_sql(c)} AS {c}' if c in _STRING else c for c in _RAW)} FROM subscriber_records)"
 _CANDIDATES = [c for c in _STRING if c != "customerID"]
 
 _LONG_TEXT = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS category FROM {_PROFILE_TEXT}" for c in _CANDIDATES)
@@ -296,8 +296,8 @@ _CATEGORICAL = ["MultipleLines", "InternetService", "OnlineSecurity", "OnlineBac
                 "TechSupport", "StreamingTV", "StreamingMovies", "Contract", "PaymentMethod"]
 
 UNSEEN_CATEGORIES_SQL = f"""
-WITH n AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, {_s(c)} AS category FROM scoring_batch" for c in _CATEGORICAL)}),
-k AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, {_s(c)} AS category FROM subscriber_records" for c in _CATEGORICAL)})
+WITH n AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, {strip_sql(c)} AS category FROM scoring_batch" for c in _CATEGORICAL)}),
+k AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, {strip_sql(c)} AS category FROM subscriber_records" for c in _CATEGORICAL)})
 SELECT feature, category, CAST(count(*) AS BIGINT) AS rows FROM n
 WHERE category IS NOT NULL AND (feature, category) NOT IN (SELECT (feature, category) FROM k WHERE category IS NOT NULL)
 GROUP BY feature, category
