@@ -193,17 +193,50 @@ def classification_report(
     return stats.select(*groups, F.inline(items))
 
 
+def score_triples(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:
+    """``(groups..., score, _pos, _neg)``: rows collapsed to one per distinct score."""
+    return df.groupBy(*groups, score).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+    )
+
+
 def evaluate(
     df: DataFrame, groups: Sequence[str], weights: DataFrame, weight_keys: Sequence[str],
     label: str = "label", score: str = "logit",
 ) -> DataFrame:
-    """Per group: rows, positives, weighted log loss, exact AUC and F1 (one row per group)."""
+    """Per group: rows, positives, weighted log loss, exact AUC and F1 (one row per group).
+
+    The scored rows are read once and collapsed to ``(score, positives, negatives)``
+    triples; every metric is computed from that much smaller table.
+    """
     groups = list(groups)
-    loss = weighted_log_loss(df, groups, weights, weight_keys, label, score)
-    auc = roc_auc(df, groups, label, score)
-    f1 = f1_score(df, groups, label, score)
-    return (
-        loss.join(auc, groups, "full")
-        .join(f1, groups, "full")
-        .select(*groups, "rows", "positives", "loss", "auc", "f1")
+    triples = score_triples(df, groups, label, score)
+    z = F.col(score)
+    w = F.col("pos_weight")
+    weighted = triples.join(weights.select(*weight_keys, "pos_weight"), list(weight_keys), "left")
+    pred = z >= F.lit(0.0)
+    sums = weighted.groupBy(*groups).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).cast("long").alias("rows"),
+        F.sum("_pos").cast("long").alias("positives"),
+        F.sum(w * F.col("_pos") * softplus(-z) + F.col("_neg") * softplus(z)).alias("_loss_sum"),
+        F.count_if(w.isNull()).alias("_no_weight"),
+        F.sum(F.when(pred, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(pred, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pred, F.col("_pos")).otherwise(0)).alias("fn"),
+    )
+    ranked = cumulative_below(triples, groups, score, ["_neg"])
+    credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
+    auc = ranked.groupBy(*groups).agg(
+        F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"), F.sum(credit).alias("_credit")
+    ).select(
+        *groups,
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_credit") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"),
+    )
+    return sums.join(auc, groups, "left").select(
+        *groups,
+        "rows",
+        "positives",
+        F.when(F.col("_no_weight") == 0, F.col("_loss_sum") / F.col("rows")).alias("loss"),
+        "auc",
+        f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
     )
