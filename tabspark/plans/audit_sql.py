@@ -309,3 +309,14 @@ FROM (SELECT column_name, row_number() OVER () AS column_index, column_type
       FROM (DESCRIBE subscriber_records))
 WHERE column_type = 'VARCHAR' AND column_name <> 'customerID'
 """
+
+INGEST_SUBSCRIBER_FILE_SQL = f"""
+SELECT {", ".join(_RAW)}, blank AS TotalCharges_missing_raw, num AS TotalCharges_num FROM {AUDIT}
+"""
+
+EDA_AUDIT_REPORT_SQL = f"""
+SELECT 'quality' AS section, CAST(NULL AS VARCHAR) AS feature, CAST(NULL AS VARCHAR) AS category, metric, value
+FROM ({QUALITY_SUMMARY_SQL})
+UNION ALL SELECT 'rare', feature, category, 'share', share FROM ({RARE_CATEGORIES_SQL})
+UNION ALL SELECT 'profile', feature, category, 'churn_share', share FROM ({POSITIVE_PROFILE_SQL})
+"""

@@ -39,6 +39,8 @@ CASES = {
     "rate_by_group": audit_sql.RATE_BY_GROUP_SQL,
     "histogram": audit_sql.HISTOGRAM_SQL,
     "unseen_categories": audit_sql.UNSEEN_CATEGORIES_SQL,
+    "ingest_subscriber_file": audit_sql.INGEST_SUBSCRIBER_FILE_SQL,
+    "eda_audit_report": audit_sql.EDA_AUDIT_REPORT_SQL,
 }
 
 
