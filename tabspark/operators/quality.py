@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tabspark.functions.text import is_blank, strip
 from tabspark.operators.ranking import exact_quantiles_from_freq, value_frequencies
-from tabspark.operators.reshape import names_frame, to_long
+from tabspark.operators.reshape import to_long
 from tabspark.spec import Rule, TableSpec
 
 MAX_RULES = 1000
@@ -133,90 +133,133 @@ def _numeric_long(audit: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()
     return to_long(audit, cols, ids, "column_name", "value", "double")
 
 
-def quantile_table(audit: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """``(column_name, p, quantile)`` for every column and probability, exact."""
-    freq = value_frequencies(_numeric_long(audit, cols), "column_name", "value")
-    return exact_quantiles_from_freq(freq, "column_name", "value", probs)
+# Columns with at most this many distinct values are ranked by Spark's exact ``percentile``,
+# whose buffer holds one counter per distinct value; larger ones use the bucketed ranking.
+DISTINCT_VALUES_IN_MEMORY = 1_000_000
 
 
-def _wide_quantiles(quantiles: DataFrame, probs_names: dict[float, str]) -> DataFrame:
-    return quantiles.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == F.lit(p), F.col("quantile"))).alias(n) for p, n in probs_names.items()]
-    )
-
+def quantile_values(audit: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[tuple[str, float], float | None]:
+    """Exact linearly interpolated quantiles ``{(column, p): value}`` (None without values).
 
-def _fences(wide: DataFrame, k: float) -> DataFrame:
-    iqr = F.col("q3") - F.col("q1")
-    return wide.withColumns({"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr})
+    A sketch pass estimates each column's distinct values. Columns under the limit get
+    Spark's exact ``percentile`` in one aggregation (memory grows with distinct values,
+    not rows); the others get the bucketed exact ranking. Only ``len(cols) * len(probs)``
+    numbers reach the driver, where they become constants of the follow-up scans.
+    """
+    probs = [float(p) for p in probs]
+    est = audit.agg(
+        *[F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"d{i}") for i, c in enumerate(cols)]
+    ).collect()[0]
+    small = [c for i, c in enumerate(cols) if est[f"d{i}"] <= DISTINCT_VALUES_IN_MEMORY]
+    large = [c for c in cols if c not in small]
+    out: dict[tuple[str, float], float | None] = {}
+    if small:
+        row = audit.agg(
+            *[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(f"q{i}") for i, c in enumerate(small)]
+        ).collect()[0]
+        for i, c in enumerate(small):
+            values = row[f"q{i}"]
+            for j, p in enumerate(probs):
+                out[(c, p)] = None if values is None else float(values[j])
+    if large:
+        freq = value_frequencies(_numeric_long(audit, large), "column_name", "value")
+        found = {(r.column_name, r.p): r.quantile for r in exact_quantiles_from_freq(freq, "column_name", "value", probs).collect()}
+        for c in large:
+            for p in probs:
+                out[(c, p)] = found.get((c, p))
+    return out
+
+
+def approx_quantile_values(
+    audit: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10000
+) -> dict[tuple[str, float], float | None]:
+    """Quantiles from a bounded sketch (rank error at most n / ``accuracy``), one pass."""
+    row = audit.agg(
+        *[F.percentile_approx(F.col(c).cast("double"), list(probs), accuracy).alias(f"q{i}") for i, c in enumerate(cols)]
+    ).collect()[0]
+    out: dict[tuple[str, float], float | None] = {}
+    for i, c in enumerate(cols):
+        values = row[f"q{i}"]
+        for j, p in enumerate(probs):
+            out[(c, float(p))] = None if values is None else float(values[j])
+    return out
+
+
+def fences(quantiles: dict, cols: Sequence[str], k: float = 1.5) -> dict[str, tuple]:
+    """``{column: (q1, q3, lower, upper)}`` from the 0.25 and 0.75 quantiles."""
+    out = {}
+    for c in cols:
+        q1, q3 = quantiles[(c, 0.25)], quantiles[(c, 0.75)]
+        if q1 is None or q3 is None:
+            out[c] = (None, None, None, None)
+        else:
+            iqr = q3 - q1
+            out[c] = (q1, q3, q1 - k * iqr, q3 + k * iqr)
+    return out
+
+
+def _outside(c: str, lower: float | None, upper: float | None) -> Column:
+    if lower is None:
+        return F.lit(False)
+    v = F.col(c).cast("double")
+    return (v < F.lit(lower)) | (v > F.lit(upper))
+
+
+def outlier_counts(audit: DataFrame, bounds: dict[str, tuple]) -> dict[str, int]:
+    """Values strictly outside each column's fences, all columns in one aggregation."""
+    row = audit.agg(*[_count_if(_outside(c, b[2], b[3])).alias(f"o{i}") for i, (c, b) in enumerate(bounds.items())]).collect()[0]
+    return {c: int(row[f"o{i}"]) for i, c in enumerate(bounds)}
+
+
+IQR_SCHEMA = "column_name string, q1 double, q3 double, lower double, upper double, outliers bigint"
 
 
 def iqr_outliers(audit: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Per column: quartiles, fences ``q1 - k*IQR`` and ``q3 + k*IQR``, and values strictly outside."""
-    freq = value_frequencies(_numeric_long(audit, cols), "column_name", "value")
-    quantiles = exact_quantiles_from_freq(freq, "column_name", "value", [0.25, 0.75])
-    fences = _fences(_wide_quantiles(quantiles, {0.25: "q1", 0.75: "q3"}), k)
-    return _with_outlier_counts(audit, freq, fences, cols)
-
-
-def _with_outlier_counts(audit: DataFrame, freq: DataFrame, fences: DataFrame, cols: Sequence[str]) -> DataFrame:
-    outside = (F.col("f.value") < F.col("b.lower")) | (F.col("f.value") > F.col("b.upper"))
-    counts = (
-        freq.alias("f")
-        .join(F.broadcast(fences.alias("b")), F.col("f.column_name") == F.col("b.column_name"))
-        .groupBy(F.col("b.column_name").alias("column_name"))
-        .agg(F.sum(F.when(outside, F.col("f._n")).otherwise(0)).cast("long").alias("outliers"))
-    )
-    names = names_frame(audit, cols)
-    return (
-        names.join(fences, "column_name", "left")
-        .join(counts, "column_name", "left")
-        .select(
-            "column_name", "q1", "q3", "lower", "upper",
-            F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"),
-        )
-    )
+    bounds = fences(quantile_values(audit, cols, [0.25, 0.75]), cols, k)
+    counts = outlier_counts(audit, bounds)
+    return audit.sparkSession.createDataFrame([(c, *bounds[c], counts[c]) for c in cols], IQR_SCHEMA)
 
 
-def tail_percentiles(audit: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.01, 0.99)) -> DataFrame:
-    """Per column: linearly interpolated tail percentiles (``p01``, ``p99`` by default)."""
-    names = {p: f"p{round(p * 100):02d}" for p in probs}
-    wide = _wide_quantiles(quantile_table(audit, cols, probs), names)
-    return names_frame(audit, cols).join(wide, "column_name", "left").select("column_name", *names.values())
+def approx_iqr_outliers(audit: DataFrame, cols: Sequence[str], k: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """IQR fences from sketched quartiles; outliers counted exactly against those fences."""
+    bounds = fences(approx_quantile_values(audit, cols, [0.25, 0.75], accuracy), cols, k)
+    counts = outlier_counts(audit, bounds)
+    return audit.sparkSession.createDataFrame([(c, *bounds[c], counts[c]) for c in cols], IQR_SCHEMA)
 
 
-def outlier_rows(audit: DataFrame, key: str, cols: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Rows whose value in one of ``cols`` lies strictly outside that column's IQR fences."""
-    long = _numeric_long(audit, cols, [key])
-    freq = value_frequencies(long, "column_name", "value")
-    quantiles = exact_quantiles_from_freq(freq, "column_name", "value", [0.25, 0.75])
-    fences = _fences(_wide_quantiles(quantiles, {0.25: "q1", 0.75: "q3"}), k)
-    joined = long.join(F.broadcast(fences), "column_name")
-    return joined.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).select(
-        key, "column_name", "value", "lower", "upper"
-    )
+def _tail_frame(audit: DataFrame, cols: Sequence[str], probs: Sequence[float], quantiles: dict) -> DataFrame:
+    names = [f"p{round(p * 100):02d}" for p in probs]
+    schema = "column_name string, " + ", ".join(f"{n} double" for n in names)
+    return audit.sparkSession.createDataFrame([(c, *[quantiles[(c, float(p))] for p in probs]) for c in cols], schema)
+
+
+def tail_percentiles(audit: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.01, 0.99)) -> DataFrame:
+    """Per column: linearly interpolated tail percentiles (``p01``, ``p99`` by default)."""
+    return _tail_frame(audit, cols, probs, quantile_values(audit, cols, probs))
 
 
 def approx_tail_percentiles(
     audit: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.01, 0.99), accuracy: int = 10000
 ) -> DataFrame:
     """Tail percentiles from a bounded quantile sketch: rank error at most n / ``accuracy``."""
-    names = [f"p{round(p * 100):02d}" for p in probs]
-    long = _numeric_long(audit, cols).where(F.col("value").isNotNull())
-    wide = long.groupBy("column_name").agg(
-        F.percentile_approx("value", list(probs), accuracy).alias("_q")
-    ).select("column_name", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    return names_frame(audit, cols).join(wide, "column_name", "left").select("column_name", *names)
+    return _tail_frame(audit, cols, probs, approx_quantile_values(audit, cols, probs, accuracy))
 
 
-def approx_iqr_outliers(audit: DataFrame, cols: Sequence[str], k: float = 1.5, accuracy: int = 10000) -> DataFrame:
-    """IQR fences from sketched quartiles; outliers counted exactly against those fences."""
-    long = _numeric_long(audit, cols).where(F.col("value").isNotNull())
-    quartiles = long.groupBy("column_name").agg(
-        F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q")
-    ).select("column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    fences = _fences(quartiles, k)
-    freq = value_frequencies(long, "column_name", "value")
-    return _with_outlier_counts(audit, freq, fences, cols)
+def outlier_rows(audit: DataFrame, key: str, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Rows whose value in one of ``cols`` lies strictly outside that column's IQR fences."""
+    bounds = fences(quantile_values(audit, cols, [0.25, 0.75]), cols, k)
+    long = _numeric_long(audit, cols, [key])
+    lower = F.lit(None).cast("double")
+    upper = F.lit(None).cast("double")
+    for c, (_, _, lo, hi) in bounds.items():
+        if lo is not None:
+            lower = F.when(F.col("column_name") == c, F.lit(lo)).otherwise(lower)
+            upper = F.when(F.col("column_name") == c, F.lit(hi)).otherwise(upper)
+    with_bounds = long.withColumns({"lower": lower, "upper": upper})
+    return with_bounds.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).select(
+        key, "column_name", "value", "lower", "upper"
+    )
 
 
 def missing_counts_all_columns(df: DataFrame) -> DataFrame:
@@ -307,65 +350,56 @@ def rule_violation_rows(df: DataFrame, key: str, rules: list[tuple[int, Rule]])
 
 
 def quality_summary(audit: DataFrame, spec: TableSpec, raw_columns: Sequence[str]) -> DataFrame:
-    """All quality checks as ``(metric, value double)`` rows, in one query plan.
+    """All quality checks as ``(metric, value double)`` rows.
 
-    Counting metrics share one aggregation pass; the three duplicate metrics share one
-    grouping; the fences and tail percentiles share one exact ranking of each column.
+    Three Spark passes: the exact ranking of the numeric columns (quantiles), one fused
+    aggregation for every counting metric and the outlier counts, and one grouping over
+    all columns whose far smaller result is regrouped for the id and id-free duplicates.
     """
     raw_columns = list(raw_columns)
     key = spec.key
+    cols = list(spec.outlier_columns)
+    quantiles = quantile_values(audit, cols, [0.01, 0.25, 0.75, 0.99])
+    bounds = fences(quantiles, cols, 1.5)
+
     phone = spec.phone_rule
     deps = dependent_rules(spec)
     missing = F.col(spec.number_column).isNull()
     t = F.col(spec.tenure)
-    counts = audit.agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col(spec.blank_flag_column)).alias(f"blank_{spec.number_label}"),
-        _count_if(missing).alias(f"missing_{spec.number_label}_after_cast"),
-        _count_if((t == 0) & missing).alias(f"{spec.tenure}_zero_and_missing_{spec.number_label}"),
-        _count_if((t > 0) & missing).alias(f"{spec.tenure}_positive_and_missing_{spec.number_label}"),
-        _count_if(rule_broken(phone)).alias(f"{phone.name}_mismatches"),
-        *[_count_if(rule_broken(r)).alias(f"{r.name}_mismatches") for r in deps],
-    )
-
-    groups = grouped_copies(audit, raw_columns)
-    dup_frames = [
-        surplus_from_groups(groups, "duplicate_rows"),
-        surplus_from_groups(groups, f"duplicate_{spec.key_label}", [key]),
-        surplus_from_groups(groups, f"duplicate_rows_excluding_{spec.key_label}", [c for c in raw_columns if c != key]),
+    named = [
+        ("rows", F.count(F.lit(1))),
+        (f"blank_{spec.number_label}", _count_if(F.col(spec.blank_flag_column))),
+        (f"missing_{spec.number_label}_after_cast", _count_if(missing)),
+        (f"{spec.tenure}_zero_and_missing_{spec.number_label}", _count_if((t == 0) & missing)),
+        (f"{spec.tenure}_positive_and_missing_{spec.number_label}", _count_if((t > 0) & missing)),
+        (f"{phone.name}_mismatches", _count_if(rule_broken(phone))),
+        *[(f"{r.name}_mismatches", _count_if(rule_broken(r))) for r in deps],
+        *[(f"{c}_iqr_outliers", _count_if(_outside(c, b[2], b[3]))) for c, b in bounds.items()],
     ]
+    counts = audit.agg(*[e.alias(f"m{i}") for i, (_, e) in enumerate(named)]).collect()[0]
+    values = {n: counts[f"m{i}"] for i, (n, _) in enumerate(named)}
 
-    cols = list(spec.outlier_columns)
-    freq = value_frequencies(_numeric_long(audit, cols), "column_name", "value")
-    quantiles = exact_quantiles_from_freq(freq, "column_name", "value", [0.01, 0.25, 0.75, 0.99])
-    wide = _wide_quantiles(quantiles, {0.01: "p01", 0.25: "q1", 0.75: "q3", 0.99: "p99"})
-    fences = _fences(wide, 1.5)
-    outl = _with_outlier_counts(audit, freq, fences, cols).join(wide.select("column_name", "p01", "p99"), "column_name", "left")
-    numeric_rows = outl.select(
-        F.inline(
-            F.array(
-                F.struct(F.concat("column_name", F.lit("_iqr_lower")).alias("metric"), F.col("lower").alias("value")),
-                F.struct(F.concat("column_name", F.lit("_iqr_upper")).alias("metric"), F.col("upper").alias("value")),
-                F.struct(
-                    F.concat("column_name", F.lit("_iqr_outliers")).alias("metric"),
-                    F.col("outliers").cast("double").alias("value"),
-                ),
-                F.struct(F.concat("column_name", F.lit("_p01")).alias("metric"), F.col("p01").alias("value")),
-                F.struct(F.concat("column_name", F.lit("_p99")).alias("metric"), F.col("p99").alias("value")),
-            )
-        )
+    groups = grouped_copies(audit, raw_columns)
+    dups = (
+        surplus_from_groups(groups, "d")
+        .unionByName(surplus_from_groups(groups, "d", [key]))
+        .unionByName(surplus_from_groups(groups, "d", [c for c in raw_columns if c != key]))
+        .collect()
     )
-
-    def as_rows(frame: DataFrame) -> DataFrame:
-        return frame.select(
-            F.inline(
-                F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in frame.columns])
-            )
-        )
-
-    shape = counts.select("rows", F.lit(len(raw_columns)).alias("columns"))
-    result = as_rows(shape)
-    for frame in dup_frames:
-        result = result.unionByName(as_rows(frame))
-    result = result.unionByName(as_rows(counts.drop("rows")))
-    return result.unionByName(numeric_rows)
+    values["duplicate_rows"], values[f"duplicate_{spec.key_label}"], values[f"duplicate_rows_excluding_{spec.key_label}"] = (
+        r.d for r in dups
+    )
+    values["columns"] = len(raw_columns)
+    for c, (_, _, lower, upper) in bounds.items():
+        values[f"{c}_iqr_lower"] = lower
+        values[f"{c}_iqr_upper"] = upper
+        values[f"{c}_p01"] = quantiles[(c, 0.01)]
+        values[f"{c}_p99"] = quantiles[(c, 0.99)]
+    order = [
+        "rows", "columns", "duplicate_rows", f"duplicate_{spec.key_label}", f"duplicate_rows_excluding_{spec.key_label}",
+        *[n for n, _ in named[1:len(named) - len(cols)]],
+    ]
+    for c in cols:
+        order += [f"{c}_iqr_lower", f"{c}_iqr_upper", f"{c}_iqr_outliers", f"{c}_p01", f"{c}_p99"]
+    rows = [(n, None if values[n] is None else float(values[n])) for n in order]
+    return audit.sparkSession.createDataFrame(rows, "metric string, value double")
