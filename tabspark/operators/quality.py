@@ -138,7 +138,14 @@ def _numeric_long(audit: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()
 DISTINCT_VALUES_IN_MEMORY = 1_000_000
 
 
-def quantile_values(audit: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[tuple[str, float], float | None]:
+def distinct_estimates(cols: Sequence[str]) -> list[Column]:
+    """Sketch estimates of each column's distinct values, to fuse into another aggregation."""
+    return [F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"_distinct_{i}") for i, c in enumerate(cols)]
+
+
+def quantile_values(
+    audit: DataFrame, cols: Sequence[str], probs: Sequence[float], estimates: dict[str, int] | None = None
+) -> dict[tuple[str, float], float | None]:
     """Exact linearly interpolated quantiles ``{(column, p): value}`` (None without values).
 
     A sketch pass estimates each column's distinct values. Columns under the limit get
@@ -147,10 +154,10 @@ def quantile_values(audit: DataFrame, cols: Sequence[str], probs: Sequence[float
     numbers reach the driver, where they become constants of the follow-up scans.
     """
     probs = [float(p) for p in probs]
-    est = audit.agg(
-        *[F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"d{i}") for i, c in enumerate(cols)]
-    ).collect()[0]
-    small = [c for i, c in enumerate(cols) if est[f"d{i}"] <= DISTINCT_VALUES_IN_MEMORY]
+    if estimates is None:
+        row = audit.agg(*distinct_estimates(cols)).collect()[0]
+        estimates = {c: row[f"_distinct_{i}"] for i, c in enumerate(cols)}
+    small = [c for c in cols if estimates[c] <= DISTINCT_VALUES_IN_MEMORY]
     large = [c for c in cols if c not in small]
     out: dict[tuple[str, float], float | None] = {}
     if small:
@@ -352,15 +359,15 @@ def rule_violation_rows(df: DataFrame, key: str, rules: list[tuple[int, Rule]])
 def quality_summary(audit: DataFrame, spec: TableSpec, raw_columns: Sequence[str]) -> DataFrame:
     """All quality checks as ``(metric, value double)`` rows.
 
-    Three Spark passes: the exact ranking of the numeric columns (quantiles), one fused
-    aggregation for every counting metric and the outlier counts, and one grouping over
-    all columns whose far smaller result is regrouped for the id and id-free duplicates.
+    Three passes over the table: one fused aggregation for every counting metric (plus
+    the distinct-value sketches that pick the quantile method), the exact quantiles, and
+    one grouping over all raw columns. The grouped table (one row per distinct row with
+    its copies) then yields the duplicate counts, regrouped by id and without the id, and
+    the outlier counts, since copies share their values.
     """
     raw_columns = list(raw_columns)
     key = spec.key
     cols = list(spec.outlier_columns)
-    quantiles = quantile_values(audit, cols, [0.01, 0.25, 0.75, 0.99])
-    bounds = fences(quantiles, cols, 1.5)
 
     phone = spec.phone_rule
     deps = dependent_rules(spec)
@@ -374,30 +381,41 @@ def quality_summary(audit: DataFrame, spec: TableSpec, raw_columns: Sequence[str
         (f"{spec.tenure}_positive_and_missing_{spec.number_label}", _count_if((t > 0) & missing)),
         (f"{phone.name}_mismatches", _count_if(rule_broken(phone))),
         *[(f"{r.name}_mismatches", _count_if(rule_broken(r))) for r in deps],
-        *[(f"{c}_iqr_outliers", _count_if(_outside(c, b[2], b[3]))) for c, b in bounds.items()],
     ]
-    counts = audit.agg(*[e.alias(f"m{i}") for i, (_, e) in enumerate(named)]).collect()[0]
+    counts = audit.agg(*[e.alias(f"m{i}") for i, (_, e) in enumerate(named)], *distinct_estimates(cols)).collect()[0]
     values = {n: counts[f"m{i}"] for i, (n, _) in enumerate(named)}
+    estimates = {c: counts[f"_distinct_{i}"] for i, c in enumerate(cols)}
 
-    groups = grouped_copies(audit, raw_columns)
-    dups = (
-        surplus_from_groups(groups, "d")
-        .unionByName(surplus_from_groups(groups, "d", [key]))
-        .unionByName(surplus_from_groups(groups, "d", [c for c in raw_columns if c != key]))
-        .collect()
-    )
-    values["duplicate_rows"], values[f"duplicate_{spec.key_label}"], values[f"duplicate_rows_excluding_{spec.key_label}"] = (
-        r.d for r in dups
+    quantiles = quantile_values(audit, cols, [0.01, 0.25, 0.75, 0.99], estimates)
+    bounds = fences(quantiles, cols, 1.5)
+
+    # The number column is derived from the raw text, so it is recomputed on the groups.
+    derived = [c for c in cols if c not in raw_columns]
+    groups = grouped_copies(audit.select(*raw_columns, *derived), [*raw_columns, *derived])
+    copies = F.col("_copies")
+    per_row = groups.agg(
+        F.lit(0).alias("_part"),
+        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("d"),
+        *[F.coalesce(F.sum(F.when(_outside(c, b[2], b[3]), copies).otherwise(0)), F.lit(0)).cast("long").alias(f"o{i}")
+          for i, (c, b) in enumerate(bounds.items())],
     )
+    by_key = surplus_from_groups(groups, "d", [key]).select(F.lit(1).alias("_part"), "d")
+    no_key = surplus_from_groups(groups, "d", [c for c in raw_columns if c != key]).select(F.lit(2).alias("_part"), "d")
+    parts = {r["_part"]: r for r in per_row.unionByName(by_key, allowMissingColumns=True)
+             .unionByName(no_key, allowMissingColumns=True).collect()}
+    values["duplicate_rows"] = parts[0]["d"]
+    values[f"duplicate_{spec.key_label}"] = parts[1]["d"]
+    values[f"duplicate_rows_excluding_{spec.key_label}"] = parts[2]["d"]
     values["columns"] = len(raw_columns)
-    for c, (_, _, lower, upper) in bounds.items():
+    for i, (c, (_, _, lower, upper)) in enumerate(bounds.items()):
         values[f"{c}_iqr_lower"] = lower
         values[f"{c}_iqr_upper"] = upper
+        values[f"{c}_iqr_outliers"] = parts[0][f"o{i}"]
         values[f"{c}_p01"] = quantiles[(c, 0.01)]
         values[f"{c}_p99"] = quantiles[(c, 0.99)]
     order = [
         "rows", "columns", "duplicate_rows", f"duplicate_{spec.key_label}", f"duplicate_rows_excluding_{spec.key_label}",
-        *[n for n, _ in named[1:len(named) - len(cols)]],
+        *[n for n, _ in named[1:]],
     ]
     for c in cols:
         order += [f"{c}_iqr_lower", f"{c}_iqr_upper", f"{c}_iqr_outliers", f"{c}_p01", f"{c}_p99"]
