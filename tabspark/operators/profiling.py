@@ -117,7 +117,7 @@ def positive_profile(df: DataFrame, features: Sequence[str], target: str, positi
 def class_balance(df: DataFrame, target: str) -> DataFrame:
     """Rows and unrounded share of each outcome value (null included), ordered by value."""
     counts = df.groupBy(F.col(target).alias("churn")).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
+    total = df.select(F.count(F.lit(1))).scalar()
     return counts.select("churn", F.col("rows").cast("long"), (F.col("rows") / total).alias("share")).orderBy(
         F.col("churn").asc_nulls_first()
     )
