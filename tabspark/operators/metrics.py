@@ -240,3 +240,15 @@ def evaluate(
         "auc",
         f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
     )
+
+
+def calibration_bins(df: DataFrame, groups: Sequence[str], bins: int = 10, label: str = "label", score: str = "logit") -> DataFrame:
+    """Per group and equal-width probability bin: rows, mean predicted probability and the
+    observed positive rate, the data of a reliability curve."""
+    p = sigmoid(F.col(score))
+    binned = df.withColumns({"_p": p, "bin": F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")})
+    return binned.groupBy(*groups, "bin").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.avg("_p").alias("mean_probability"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"),
+    )

@@ -74,3 +74,8 @@ def evaluate_split(spark: SparkSession, data_dir: str, run_name: str = "mlp_h128
     return anchor.join(result, "_all", "left").select(
         "loss", "auc", F.coalesce(F.col("f1"), F.lit(0.0)).alias("f1")
     )
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, split and probability decile: rows, mean predicted probability, observed churn rate."""
+    return metrics.calibration_bins(_valid(spark, data_dir), GROUPS, 10)

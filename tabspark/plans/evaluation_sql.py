@@ -87,3 +87,12 @@ EVALUATE_SPLIT_SQL = f"""
 SELECT max(loss) AS loss, max(auc) AS auc, coalesce(max(f1), 0.0) AS f1
 FROM ({EVALUATE_MODEL_RUNS_SQL}) WHERE run_name = 'mlp_h128_d30' AND split = 'test'
 """
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT run_name, split, bin, CAST(count(*) AS BIGINT) AS rows, avg(p) AS mean_probability,
+       avg(CAST(label AS DOUBLE)) AS observed_rate
+FROM (SELECT *, CAST(least(floor(p * 10), 9) AS INTEGER) AS bin
+      FROM (SELECT *, CASE WHEN logit >= 0 THEN 1 / (1 + exp(-logit)) ELSE exp(logit) / (1 + exp(logit)) END AS p
+            FROM {VALID}))
+GROUP BY run_name, split, bin
+"""

@@ -17,6 +17,7 @@ CASES = {
     "classification_report": evaluation_sql.CLASSIFICATION_REPORT_SQL,
     "evaluate_model_runs": evaluation_sql.EVALUATE_MODEL_RUNS_SQL,
     "evaluate_split": evaluation_sql.EVALUATE_SPLIT_SQL,
+    "score_calibration": evaluation_sql.SCORE_CALIBRATION_SQL,
 }
 
 
