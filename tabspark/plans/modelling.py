@@ -133,3 +133,12 @@ def prepare_feature_datasets(spark: SparkSession, data_dir: str, out_dir: str |
     """Encoded rows of all three splits, fitted on training rows only, as written."""
     encoded, _ = prepare_datasets(spark, data_dir, out_dir or work_dir(spark, "feature_datasets"))
     return encoded
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scoring batch's features have moved from the subscriber file's."""
+    from tabspark.operators import drift
+
+    reference = cleaning.clean_table(read_table(spark, data_dir, "subscriber_records"), SPEC)
+    new = _scoring_rows(spark, data_dir)
+    return drift.feature_drift(reference, new, SPEC.numeric, SPEC.categorical)

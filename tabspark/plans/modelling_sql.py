@@ -28,3 +28,36 @@ SELECT feature, category, CAST(8 + row_number() OVER (ORDER BY block, category)
 FROM (SELECT DISTINCT feature, block, category FROM (
   {" UNION ALL ".join(f"SELECT '{c}' AS feature, {i} AS block, coalesce({c}, 'nan') AS category FROM {ELIGIBLE}" for i, c in enumerate(_CATEGORICAL))}))
 """
+
+_NUMERIC = ["tenure", "MonthlyCharges", "TotalCharges"]
+
+
+def _cleaned(table: str) -> str:
+    return (
+        f"(SELECT tenure, {nonan_sql('MonthlyCharges')} AS MonthlyCharges, coalesce({number_sql('TotalCharges')}, 0.0) AS TotalCharges, "
+        + ", ".join(f"{strip_sql(c)} AS {c}" for c in _CATEGORICAL)
+        + f" FROM {table})"
+    )
+
+
+_REF = _cleaned("subscriber_records")
+_NEW = _cleaned("scoring_batch")
+
+FEATURE_DRIFT_SQL = (
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, 'numeric' AS kind, (SELECT count(*) FROM {_REF}) AS reference_rows, "
+        f"(SELECT count(*) FROM {_NEW}) AS new_rows, "
+        f"CASE WHEN (SELECT stddev_pop({c}) FROM {_REF}) > 0 THEN ((SELECT avg({c}) FROM {_NEW}) - (SELECT avg({c}) FROM {_REF})) "
+        f"/ (SELECT stddev_pop({c}) FROM {_REF}) END AS mean_shift, CAST(NULL AS DOUBLE) AS psi"
+        for c in _NUMERIC
+    )
+    + " UNION ALL "
+    + " UNION ALL ".join(
+        f"""SELECT '{c}', 'categorical', (SELECT count(*) FROM {_REF}), (SELECT count(*) FROM {_NEW}), NULL,
+  sum((coalesce(n.s, 0) - coalesce(r.s, 0)) * ln((coalesce(n.s, 0) + 0.0001) / (coalesce(r.s, 0) + 0.0001)))
+FROM (SELECT {c} AS v, count(*) / (SELECT count(*) FROM {_REF}) AS s FROM {_REF} GROUP BY 1) r
+FULL JOIN (SELECT {c} AS v, count(*) / (SELECT count(*) FROM {_NEW}) AS s FROM {_NEW} GROUP BY 1) n
+  ON r.v IS NOT DISTINCT FROM n.v"""
+        for c in _CATEGORICAL
+    )
+)

@@ -12,12 +12,11 @@ kept for every key (a RocksDB state store keeps it on local disk at scale).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions.text import is_blank, parse_number
+from tabspark.session import is_directory
 from tabspark.spec import ACCOUNT_UPDATE_SCHEMA, ATTRIBUTE_NAMES
 
 LATE_AFTER_MICROS = 86_400 * 1_000_000
@@ -32,8 +31,8 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(ACCOUNT_UPDATE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = os.path.split(path.rstrip("/"))
-    if name.endswith(".parquet") and not os.path.isdir(path):
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    if not is_directory(spark, path):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -14,7 +14,14 @@ from tests.compare import assert_same_rows, duckdb_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql", [("standardize", modelling_sql.STANDARDIZE_SQL), ("one_hot", modelling_sql.ONE_HOT_SQL)])
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("standardize", modelling_sql.STANDARDIZE_SQL),
+        ("one_hot", modelling_sql.ONE_HOT_SQL),
+        ("feature_drift", modelling_sql.FEATURE_DRIFT_SQL),
+    ],
+)
 def test_fitted_state_matches_sql(spark, data_root, folder, name, sql):
     data_dir = str(data_root / folder)
     assert_same_rows(getattr(modelling, name)(spark, data_dir), data_dir, sql)
