@@ -139,6 +139,6 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the scoring batch's features have moved from the subscriber file's."""
     from tabspark.operators import drift
 
-    reference = cleaning.clean_table(read_table(spark, data_dir, "subscriber_records"), SPEC)
+    baseline = cleaning.clean_table(read_table(spark, data_dir, "subscriber_records"), SPEC)
     new = _scoring_rows(spark, data_dir)
-    return drift.feature_drift(reference, new, SPEC.numeric, SPEC.categorical)
+    return drift.feature_drift(baseline, new, SPEC.numeric, SPEC.categorical)

@@ -45,7 +45,7 @@ _NEW = _cleaned("scoring_batch")
 
 FEATURE_DRIFT_SQL = (
     " UNION ALL ".join(
-        f"SELECT '{c}' AS feature, 'numeric' AS kind, (SELECT count(*) FROM {_REF}) AS reference_rows, "
+        f"SELECT '{c}' AS feature, 'numeric' AS kind, (SELECT count(*) FROM {_REF}) AS baseline_rows, "
         f"(SELECT count(*) FROM {_NEW}) AS new_rows, "
         f"CASE WHEN (SELECT stddev_pop({c}) FROM {_REF}) > 0 THEN ((SELECT avg({c}) FROM {_NEW}) - (SELECT avg({c}) FROM {_REF})) "
         f"/ (SELECT stddev_pop({c}) FROM {_REF}) END AS mean_shift, CAST(NULL AS DOUBLE) AS psi"
