@@ -32,3 +32,15 @@ def test_merge_is_idempotent_under_redelivery(spark, data_root):
     a = sorted(map(repr, once.collect()))
     b = sorted(map(repr, twice.collect()))
     assert a == b
+
+
+def test_shuffle_merge_with_hot_keys_equals_broadcast_merge(spark, data_root):
+    from tabspark.sources.tables import read_table
+
+    data_dir = str(data_root / "sf0.01")
+    target = read_table(spark, data_dir, "subscriber_records")
+    feed = read_table(spark, data_dir, "account_updates")
+    assert changefeed.hot_keys(target, "customerID", 1000) == ["CU-UNASSIGNED"]
+    broadcast = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES)
+    shuffled = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES, broadcast_limit=0)
+    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, shuffled.collect()))
