@@ -29,9 +29,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_WHITESPACE_CHARS = list(WHITESPACE)
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    Most values carry no edge white space other than plain spaces, so the fast ``trim``
+    (ASCII space only) runs first; only when the trimmed text still starts or ends with
+    another white-space character is the full ``btrim`` over the whole set applied.
+    """
+    col = _col(c)
+    spaced = F.trim(col)
+    first = F.substring(spaced, 1, 1)
+    last = F.substring(spaced, -1, 1)
+    needs_full = first.isin(_WHITESPACE_CHARS) | last.isin(_WHITESPACE_CHARS)
+    return F.when(needs_full, F.btrim(col, F.lit(WHITESPACE))).otherwise(spaced)
 
 
 def is_blank(c, stripped: bool = False) -> Column:

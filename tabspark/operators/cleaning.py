@@ -67,13 +67,14 @@ def select_columns(df: DataFrame, dtype: type[T.DataType] | None = None, exclude
 
 
 def mapped(c: Column | str, mapping: Mapping[str, int]) -> Column:
-    """Exact, case-sensitive lookup of text in ``mapping``; anything else is null."""
+    """Exact, case-sensitive lookup of text in ``mapping``; anything else is null.
+
+    A literal map lookup references the input once, so a costly input expression (such
+    as a strip that the optimizer inlined into a pushed-down filter) is evaluated once.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    expr = None
-    for key, value in mapping.items():
-        cond = col == F.lit(key)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr.cast("int")
+    table = F.create_map(*[x for key, value in mapping.items() for x in (F.lit(key), F.lit(value))])
+    return F.try_element_at(table, col).cast("int")
 
 
 def encode_target(df: DataFrame, col: str, out: str | None = None, mapping: Mapping[str, int] = TARGET_MAP) -> DataFrame:
@@ -114,6 +115,19 @@ def clean_table(df: DataFrame, spec: TableSpec, keep_id: bool = False) -> DataFr
     return out if keep_id else out.drop(spec.key)
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, with ``df``'s columns computed once.
+
+    Catalyst pushes a filter beneath the projection that computes its columns and inlines
+    the projected expressions into the predicate, so costly cleaning expressions (Unicode
+    strips, lookups) would run twice per row, once inside one very large predicate.
+    Emitting each kept row through ``inline`` (no row when the condition fails) leaves a
+    single projection that computes them.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def modelling_eligible(df: DataFrame, spec: TableSpec) -> Column:
     """Rows of a cleaned table usable for fitting: known outcome, binaries and numbers."""
     required = [spec.target, *spec.binary, *[c for c in spec.numeric if c != spec.raw_number_text]]

@@ -97,19 +97,24 @@ def fit_encoder(df: DataFrame, spec: TableSpec) -> EncoderState:
 
 
 def feature_vector(state: EncoderState) -> Column:
-    """The float feature array of a cleaned row; null when a number or binary is null."""
+    """The float feature array of a cleaned row; null when a number or binary is null.
+
+    Every element is produced as a float (one-hot slots as float literals), so no cast of
+    the whole array is generated on top of ~100 element expressions.
+    """
+    one, zero = F.lit(1.0).cast("float"), F.lit(0.0).cast("float")
     parts: list[Column] = []
     required = F.lit(True)
     for name, mean, scale in state.numeric:
-        parts.append((F.col(name) - F.lit(mean)) / F.lit(scale))
+        parts.append(((F.col(name) - F.lit(mean)) / F.lit(scale)).cast("float"))
         required = required & F.col(name).isNotNull()
     for name in state.binary:
-        parts.append(F.col(name).cast("double"))
+        parts.append(F.col(name).cast("float"))
         required = required & F.col(name).isNotNull()
     for name, vocabulary in state.onehot:
         value = F.coalesce(F.col(name), F.lit(MISSING_CATEGORY))
-        parts.extend(F.when(value == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocabulary)
-    return F.when(required, F.array(*parts).cast("array<float>"))
+        parts.extend(F.when(value == F.lit(v), one).otherwise(zero) for v in vocabulary)
+    return F.when(required, F.array(*parts))
 
 
 def encode(df: DataFrame, state: EncoderState, out: str = "features") -> DataFrame:

@@ -352,7 +352,8 @@ def rule_violation_rows(df: DataFrame, key: str, rules: list[tuple[int, Rule]])
             for rid, r in rules
         ]
     )
-    broken = df.select(F.col(key), F.filter(checks, lambda x: x["_broken"]).alias("_hits")).where(F.size("_hits") > 0)
+    # Rows without a broken rule have an empty array and so produce no output row.
+    broken = df.select(F.col(key), F.filter(checks, lambda x: x["_broken"]).alias("_hits"))
     return broken.select(key, F.inline("_hits")).drop("_broken")
 
 

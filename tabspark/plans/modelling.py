@@ -34,12 +34,12 @@ def _eligible_condition():
 
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a known outcome, mapped binaries and present numbers; copies all kept."""
-    return cleaned(spark, data_dir).where(_eligible_condition())
+    return cleaning.keep_rows(cleaned(spark, data_dir), _eligible_condition())
 
 
 def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that cannot be modelled: unmapped outcome or binary, or a missing number."""
-    return cleaned(spark, data_dir).where(~_eligible_condition())
+    return cleaning.keep_rows(cleaned(spark, data_dir), ~_eligible_condition())
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
