@@ -190,3 +190,35 @@ def unseen_categories(new: DataFrame, known: DataFrame, features: Sequence[str])
     counts = new_long.groupBy("feature", "category").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     seen = to_long(known, features).where(F.col("category").isNotNull()).select("feature", "category").distinct()
     return counts.join(seen, ["feature", "category"], "left_anti")
+
+
+def band_label(col: str, width: int, top: int) -> tuple:
+    """(label, order) of integer bands: negative, 0, 1..width, ..., up to ``top``, then over."""
+    c = F.col(col)
+    label = (
+        F.when(c.isNull(), F.lit(None))
+        .when(c < 0, F.lit("negative"))
+        .when(c == 0, F.lit("0"))
+        .when(c > top, F.lit(f"over {top}"))
+    )
+    order = F.when(c.isNull(), F.lit(None)).when(c < 0, F.lit(-1)).when(c == 0, F.lit(0)).when(c > top, F.lit(top // width + 1))
+    start = (F.floor((c - 1) / width) * width + 1).cast("int")
+    label = label.otherwise(F.concat(start.cast("string"), F.lit("-"), (start + width - 1).cast("string")))
+    order = order.otherwise(F.floor((c - 1) / width).cast("int") + 1)
+    return label, order
+
+
+def rate_by_band(df: DataFrame, col: str, target: str, positive: str, width: int = 12, top: int = 72) -> DataFrame:
+    """Positive rate per band of an integer column (for instance tenure in months)."""
+    label, order = band_label(col, width, top)
+    banded = df.select(label.alias("band"), order.alias("band_order"), F.col(target))
+    return (
+        banded.groupBy("band", "band_order")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.count_if(F.col(target).eqNullSafe(F.lit(positive))).cast("long").alias("churned"),
+        )
+        .withColumn("churn_rate", F.col("churned") / F.col("rows"))
+        .select(F.col("band").alias("tenure_band"), F.col("band_order").cast("int"), "rows", "churned", "churn_rate")
+        .orderBy(F.col("band_order").asc_nulls_last())
+    )

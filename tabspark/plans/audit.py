@@ -246,3 +246,8 @@ def eda_audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     raw = subscribers(spark, data_dir)
     report = eda_report(cleaning.prepare_audit(raw, SPEC), raw.columns)
     return write_table(report, out_dir or work_dir(spark, "eda_report"))
+
+
+def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per tenure band (0, 1-12, ..., 61-72 months, over 72, negative errors, missing)."""
+    return profiling.rate_by_band(_profiling_input(spark, data_dir), SPEC.tenure, SPEC.target, SPEC.positive, 12, 72)

@@ -320,3 +320,18 @@ FROM ({QUALITY_SUMMARY_SQL})
 UNION ALL SELECT 'rare', feature, category, 'share', share FROM ({RARE_CATEGORIES_SQL})
 UNION ALL SELECT 'profile', feature, category, 'churn_share', share FROM ({POSITIVE_PROFILE_SQL})
 """
+
+CHURN_BY_TENURE_BAND_SQL = f"""
+SELECT tenure_band, band_order, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE Churn = 'Yes') AS BIGINT) AS churned,
+       count(*) FILTER (WHERE Churn = 'Yes') / count(*) AS churn_rate
+FROM (SELECT Churn,
+        CASE WHEN tenure IS NULL THEN NULL WHEN tenure < 0 THEN 'negative' WHEN tenure = 0 THEN '0'
+             WHEN tenure > 72 THEN 'over 72'
+             ELSE CAST(CAST(floor((tenure - 1) / 12) * 12 + 1 AS INTEGER) AS VARCHAR) || '-' ||
+                  CAST(CAST(floor((tenure - 1) / 12) * 12 + 12 AS INTEGER) AS VARCHAR) END AS tenure_band,
+        CAST(CASE WHEN tenure IS NULL THEN NULL WHEN tenure < 0 THEN -1 WHEN tenure = 0 THEN 0 WHEN tenure > 72 THEN 7
+             ELSE floor((tenure - 1) / 12) + 1 END AS INTEGER) AS band_order
+      FROM {_PROFILE_TEXT})
+GROUP BY tenure_band, band_order ORDER BY band_order
+"""

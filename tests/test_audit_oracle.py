@@ -41,6 +41,7 @@ CASES = {
     "unseen_categories": audit_sql.UNSEEN_CATEGORIES_SQL,
     "ingest_subscriber_file": audit_sql.INGEST_SUBSCRIBER_FILE_SQL,
     "eda_audit_report": audit_sql.EDA_AUDIT_REPORT_SQL,
+    "churn_by_tenure_band": audit_sql.CHURN_BY_TENURE_BAND_SQL,
 }
 
 
