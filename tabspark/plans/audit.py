@@ -251,3 +251,8 @@ def eda_audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per tenure band (0, 1-12, ..., 61-72 months, over 72, negative errors, missing)."""
     return profiling.rate_by_band(_profiling_input(spark, data_dir), SPEC.tenure, SPEC.target, SPEC.positive, 12, 72)
+
+
+def duplicate_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For subscriber ids with several versions, the columns whose values differ between them."""
+    return quality.version_differences(normalized(spark, data_dir), SPEC.key)

@@ -335,3 +335,12 @@ FROM (SELECT Churn,
       FROM {_PROFILE_TEXT})
 GROUP BY tenure_band, band_order ORDER BY band_order
 """
+
+DUPLICATE_VERSION_DIFF_SQL = f"""
+WITH v AS (SELECT DISTINCT {_ALL} FROM {NORMALIZED}),
+k AS (SELECT customerID, count(*) AS versions FROM v GROUP BY customerID HAVING count(*) > 1),
+l AS ({" UNION ALL ".join(f"SELECT customerID, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM v WHERE customerID IN (SELECT customerID FROM k)" for c in ATTRIBUTE_NAMES)}),
+d AS (SELECT customerID, column_name, count(*) AS distinct_values FROM (SELECT DISTINCT customerID, column_name, value FROM l) GROUP BY ALL)
+SELECT d.customerID, d.column_name, CAST(k.versions AS BIGINT) AS versions, CAST(d.distinct_values AS BIGINT) AS distinct_values
+FROM d JOIN k USING (customerID) WHERE d.distinct_values > 1
+"""

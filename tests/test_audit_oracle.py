@@ -42,6 +42,7 @@ CASES = {
     "ingest_subscriber_file": audit_sql.INGEST_SUBSCRIBER_FILE_SQL,
     "eda_audit_report": audit_sql.EDA_AUDIT_REPORT_SQL,
     "churn_by_tenure_band": audit_sql.CHURN_BY_TENURE_BAND_SQL,
+    "duplicate_version_diff": audit_sql.DUPLICATE_VERSION_DIFF_SQL,
 }
 
 
