@@ -68,6 +68,39 @@ def low_cardinality_columns(
     return counts.where(F.col("distinct_values") <= max_distinct)
 
 
+def low_cardinality_counts(df: DataFrame, max_distinct: int = 20, exclude: Sequence[str] = ()) -> DataFrame:
+    """``(feature, category, rows)`` for every value of every low-cardinality string column.
+
+    The sketch gate (one small aggregation read on the driver) keeps the candidates; one
+    grouping of their long format then gives both the exact distinct counts (rows per
+    feature of the grouped table, null included) and the category counts.
+    """
+    cols = string_columns(df, exclude)
+    empty = df.sparkSession.createDataFrame([], "feature string, category string, rows bigint")
+    if not cols:
+        return empty
+    estimates = approx_distinct_counts(df, cols).collect()
+    candidates = [r.column_name for r in estimates if r.approx_distinct <= max_distinct * _SKETCH_MARGIN]
+    if not candidates:
+        return empty
+    counts = to_long(df, candidates).groupBy("feature", "category").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    distinct = F.count(F.lit(1)).over(Window.partitionBy("feature"))
+    return counts.withColumn("_distinct", distinct).where(F.col("_distinct") <= max_distinct).drop("_distinct")
+
+
+def shares_from_counts(counts: DataFrame) -> DataFrame:
+    """Add ``share``: rows over all rows of the feature (the table's row count)."""
+    total = F.sum("rows").over(Window.partitionBy("feature"))
+    return counts.select("feature", "category", "rows", (F.col("rows") / total).alias("share"))
+
+
+def rare_from_shares(shares: DataFrame, threshold: float = 0.01) -> DataFrame:
+    rare = shares.where(F.col("share") < F.lit(threshold))
+    return rare.select("feature", "category", round_half_even(F.col("share"), 4).alias("share")).orderBy(
+        "feature", "share", "category"
+    )
+
+
 def profiled_columns(df: DataFrame, max_distinct: int = 20, exclude: Sequence[str] = ()) -> list[str]:
     """Names of the low-cardinality string columns, in table order (a small driver-side list)."""
     found = {r.column_name for r in low_cardinality_columns(df, max_distinct, exclude).collect()}
@@ -85,11 +118,7 @@ def category_shares(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def rare_categories(df: DataFrame, cols: Sequence[str], threshold: float = 0.01) -> DataFrame:
     """Categories whose unrounded share is strictly below ``threshold``; share rounded to 4 places."""
-    shares = category_shares(df, cols)
-    rare = shares.where(F.col("share") < F.lit(threshold))
-    return rare.select("feature", "category", round_half_even(F.col("share"), 4).alias("share")).orderBy(
-        "feature", "share", "category"
-    )
+    return rare_from_shares(category_shares(df, cols), threshold)
 
 
 def target_profile(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:

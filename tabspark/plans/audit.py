@@ -184,14 +184,17 @@ def approx_low_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_counts(df, cleaning.string_columns(df, exclude=(SPEC.key,)))
 
 
+def _profiled_counts(df: DataFrame) -> DataFrame:
+    return profiling.low_cardinality_counts(df, 20, exclude=(SPEC.key,))
+
+
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _profiling_input(spark, data_dir)
-    return profiling.category_shares(df, profiling.profiled_columns(df, 20, exclude=(SPEC.key,)))
+    return profiling.shares_from_counts(_profiled_counts(_profiling_input(spark, data_dir)))
 
 
 def rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _profiling_input(spark, data_dir)
-    return profiling.rare_categories(df, profiling.profiled_columns(df, 20, exclude=(SPEC.key,)), 0.01)
+    shares = profiling.shares_from_counts(_profiled_counts(_profiling_input(spark, data_dir)))
+    return profiling.rare_from_shares(shares, 0.01)
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +235,7 @@ def eda_report(audit: DataFrame, raw_columns: list[str]) -> DataFrame:
         "value",
     )
     text = audit.select(*raw_columns)
-    rare = profiling.rare_categories(text, profiling.profiled_columns(text, 20, exclude=(SPEC.key,)), 0.01).select(
+    rare = profiling.rare_from_shares(profiling.shares_from_counts(_profiled_counts(text)), 0.01).select(
         F.lit("rare").alias("section"), "feature", "category", F.lit("share").alias("metric"), F.col("share").alias("value")
     )
     profile = profiling.positive_profile(text, SPEC.profile_features, SPEC.target, SPEC.positive).select(
