@@ -8,13 +8,14 @@ the id-only and id-free variants; quantiles use the exact bucketed ranking of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabspark.functions.text import is_blank, strip
+from tabspark.functions.text import WHITESPACE, is_blank, strip
 from tabspark.operators.ranking import exact_quantiles_from_freq, value_frequencies
 from tabspark.operators.reshape import to_long
 from tabspark.spec import Rule, TableSpec
@@ -169,8 +170,13 @@ def quantile_values(
             for j, p in enumerate(probs):
                 out[(c, p)] = None if values is None else float(values[j])
     if large:
+        # About a million distinct values per ranking bucket, between 2^8 and 2^16 buckets.
+        bits = min(16, max(8, math.ceil(math.log2(max(estimates[c] for c in large) / 1_000_000 + 1))))
         freq = value_frequencies(_numeric_long(audit, large), "column_name", "value")
-        found = {(r.column_name, r.p): r.quantile for r in exact_quantiles_from_freq(freq, "column_name", "value", probs).collect()}
+        found = {
+            (r.column_name, r.p): r.quantile
+            for r in exact_quantiles_from_freq(freq, "column_name", "value", probs, bits).collect()
+        }
         for c in large:
             for p in probs:
                 out[(c, p)] = found.get((c, p))
@@ -310,8 +316,6 @@ def active_rules(rules: DataFrame) -> list[tuple[int, Rule]]:
 
 
 def strip_text(value: str | None) -> str | None:
-    from tabspark.functions.text import WHITESPACE
-
     return None if value is None else value.strip(WHITESPACE)
 
 
