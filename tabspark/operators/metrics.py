@@ -201,19 +201,24 @@ def score_triples(df: DataFrame, groups: Sequence[str], label: str = "label", sc
 
 
 def evaluate(
-    df: DataFrame, groups: Sequence[str], weights: DataFrame, weight_keys: Sequence[str],
-    label: str = "label", score: str = "logit",
+    df: DataFrame, groups: Sequence[str], weights: DataFrame | None = None, weight_keys: Sequence[str] = (),
+    label: str = "label", score: str = "logit", pos_weight: float | None = None,
 ) -> DataFrame:
     """Per group: rows, positives, weighted log loss, exact AUC and F1 (one row per group).
 
-    The scored rows are read once and collapsed to ``(score, positives, negatives)``
-    triples; every metric is computed from that much smaller table.
+    The class weight comes from ``weights`` (``pos_weight`` per ``weight_keys``) or is the
+    constant ``pos_weight``. The scored rows are read once and collapsed to
+    ``(score, positives, negatives)`` triples; every metric is computed from that much
+    smaller table.
     """
     groups = list(groups)
     triples = score_triples(df, groups, label, score)
     z = F.col(score)
     w = F.col("pos_weight")
-    weighted = triples.join(weights.select(*weight_keys, "pos_weight"), list(weight_keys), "left")
+    if weights is None:
+        weighted = triples.withColumn("pos_weight", F.lit(pos_weight).cast("double"))
+    else:
+        weighted = triples.join(weights.select(*weight_keys, "pos_weight"), list(weight_keys), "left")
     pred = z >= F.lit(0.0)
     sums = weighted.groupBy(*groups).agg(
         F.sum(F.col("_pos") + F.col("_neg")).cast("long").alias("rows"),
@@ -226,13 +231,18 @@ def evaluate(
     )
     ranked = cumulative_below(triples, groups, score, ["_neg"])
     credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
+    auc_value = F.when(
+        (F.col("_p") > 0) & (F.col("_n") > 0), F.col("_credit") / (F.col("_p").cast("double") * F.col("_n"))
+    )
     auc = ranked.groupBy(*groups).agg(
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"), F.sum(credit).alias("_credit")
-    ).select(
-        *groups,
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_credit") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"),
-    )
-    return sums.join(auc, groups, "left").select(
+    ).select(*groups, auc_value.alias("auc"))
+    if groups:
+        combined = sums.join(auc, groups, "left")
+    else:
+        # Whole-table metrics: both sides are single rows, so the AUC is a scalar subquery.
+        combined = sums.withColumn("auc", auc.select("auc").scalar())
+    return combined.select(
         *groups,
         "rows",
         "positives",

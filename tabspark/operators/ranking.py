@@ -44,16 +44,20 @@ def cumulative_below(
     """Add ``<w>_below``: the sum of ``w`` over rows of the same group with a smaller order value.
 
     ``df`` must hold one row per (group, order value), for instance the output of a
-    ``groupBy(group + [order]).agg(...)``; the order column must not be null.
+    ``groupBy(group + [order]).agg(...)``; the order column must not be null. With no
+    group columns the whole table is one group and its cut points are a scalar subquery.
     """
     group_cols = list(group_cols)
     n_buckets = 1 << bucket_bits
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.groupBy(*group_cols).agg(
-        F.percentile_approx(order_col, probs, _SKETCH_ACCURACY).alias("_cuts")
-    )
-    # One row of cut points per group: joined on the group keys (broadcast by size when small).
-    bucketed = with_bucket(df.join(cuts, group_cols), "_bucket", order_col, "_cuts", bucket_bits).drop("_cuts")
+    sketch = F.percentile_approx(order_col, probs, _SKETCH_ACCURACY)
+    if group_cols:
+        cuts = df.groupBy(*group_cols).agg(sketch.alias("_cuts"))
+        # One row of cut points per group, joined on the group keys (broadcast by size when small).
+        with_cuts = df.join(cuts, group_cols)
+    else:
+        with_cuts = df.withColumn("_cuts", df.select(sketch).scalar())
+    bucketed = with_bucket(with_cuts, "_bucket", order_col, "_cuts", bucket_bits).drop("_cuts")
 
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
@@ -65,6 +69,7 @@ def cumulative_below(
     totals = bucketed.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(w).alias(f"_{w}_total") for w in weight_cols]
     )
+    # The totals table has at most groups x 2^bucket_bits rows.
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols,

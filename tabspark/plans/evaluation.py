@@ -67,12 +67,12 @@ def evaluate_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_split(spark: SparkSession, data_dir: str, run_name: str = "mlp_h128_d30", split: str = "test") -> DataFrame:
     """One row (loss, auc, f1) for one run's split; with no rows: null loss and AUC, F1 0."""
     valid = _valid(spark, data_dir)
-    weights = _train_weights(valid).where(F.col("run_name") == run_name).select(F.lit(0).alias("_all"), "pos_weight")
+    weights = _train_weights(valid).where(F.col("run_name") == run_name)
     rows = valid.where((F.col("run_name") == run_name) & (F.col("split") == split))
-    result = metrics.evaluate(rows.withColumn("_all", F.lit(0)), ["_all"], weights, ["_all"])
-    anchor = spark.range(1).select(F.lit(0).alias("_all"))
-    return anchor.join(result, "_all", "left").select(
-        "loss", "auc", F.coalesce(F.col("f1"), F.lit(0.0)).alias("f1")
+    result = metrics.evaluate(rows, ["run_name"], weights, ["run_name"])
+    # A global aggregate always yields one row, also when the split has no rows.
+    return result.agg(
+        F.max("loss").alias("loss"), F.max("auc").alias("auc"), F.coalesce(F.max("f1"), F.lit(0.0)).alias("f1")
     )
 
 

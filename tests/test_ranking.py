@@ -56,3 +56,12 @@ def test_quartile_fences_of_small_column(spark):
     assert (row.q1, row.q3, row.lower, row.upper, row.outliers) == (1.75, 5.5, -3.875, 11.125, 0)
     empty = quality.iqr_outliers(df.where(F.col("v").isNull()), ["v"]).collect()[0]
     assert empty.q1 is None and empty.outliers == 0
+
+
+def test_cumulative_below_over_the_whole_table(spark):
+    values = [float(v) for v in np.unique(np.round(np.random.default_rng(4).normal(size=300), 2))]
+    df = spark.createDataFrame([(v, 1 + int(abs(v) * 10) % 3) for v in values], "v double, w long")
+    got = {r.v: r.w_below for r in ranking.cumulative_below(df, [], "v", ["w"], bucket_bits=3).collect()}
+    rows = [(v, 1 + int(abs(v) * 10) % 3) for v in values]
+    for v, _ in rows:
+        assert got[v] == sum(w for v2, w in rows if v2 < v)
