@@ -52,13 +52,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a comma-separated file with a header against a declared schema.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a comma-separated file with a header, against a declared schema or, without
+    one, with types inferred from the data (an extra pass over the file).
 
     Every field is read as text first; the usual missing-value tokens become null and the
     rest is cast with ``try_cast``, so a malformed number is null rather than a failed job.
     A missing file is an analysis error from the reader.
     """
+    if schema is None:
+        schema = spark.read.csv(
+            path, header=True, inferSchema=True, escape='"', nullValue="NA", enforceSchema=False
+        ).schema
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = spark.read.csv(path, header=True, schema=text_schema, escape='"', multiLine=False, mode="PERMISSIVE")
     missing = F.array(*[F.lit(t) for t in CSV_MISSING_TOKENS])

@@ -102,3 +102,12 @@ def test_sigmoid_does_not_overflow(spark, value, expected):
     from tabspark.functions.numeric import sigmoid
 
     assert spark.range(1).select(sigmoid(F.lit(value)).alias("p")).collect()[0].p == expected
+
+
+def test_csv_reader_infers_types_without_a_schema(spark, tmp_path):
+    # Made-up rows for the test.
+    path = tmp_path / "small.csv"
+    path.write_text("id,amount,note\n1,2.5,a\n2,NA,b\n3,4.0,NA\n")
+    df = read_csv(spark, str(path))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "string"]
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, 2.5, "a"), (2, None, "b"), (3, 4.0, None)]
