@@ -31,7 +31,8 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(ACCOUNT_UPDATE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = path.rstrip("/").rsplit("/", 1)
+    trimmed = path.rstrip("/")
+    folder, name = trimmed.rsplit("/", 1) if "/" in trimmed else (".", trimmed)
     if not is_directory(spark, path):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
