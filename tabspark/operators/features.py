@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.operators.reshape import to_long
+from tabspark.session import latest_version, new_version
 from tabspark.spec import TableSpec
 
 # Text that stands for a missing category, giving nulls a slot of their own.
@@ -122,13 +123,17 @@ def encode(df: DataFrame, state: EncoderState, out: str = "features") -> DataFra
 
 
 def save_encoder(state: EncoderState, spark: SparkSession, path: str) -> DataFrame:
-    """Write the slot table at ``path`` (parents created, an existing state overwritten)."""
-    frame = state.slot_frame(spark)
-    frame.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema(SLOT_SCHEMA).parquet(path)
+    """Save the slot table as a new version under ``path`` (parents created); it supersedes
+    any state saved there before, which stays in place. Returns the saved table."""
+    version = new_version(path)
+    state.slot_frame(spark).coalesce(1).write.parquet(version)
+    return spark.read.schema(SLOT_SCHEMA).parquet(version)
 
 
 def load_encoder(spark: SparkSession, path: str) -> EncoderState:
-    """Read a saved slot table back (a table of ``state.size`` rows)."""
-    rows = spark.read.schema(SLOT_SCHEMA).parquet(path).limit(MAX_VOCABULARY + 1000).collect()
+    """Read the latest saved slot table under ``path`` (a table of ``state.size`` rows)."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no saved encoding state under {path}")
+    rows = spark.read.schema(SLOT_SCHEMA).parquet(version).limit(MAX_VOCABULARY + 1000).collect()
     return EncoderState.from_slots([tuple(r) for r in rows])

@@ -97,3 +97,32 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def new_version(path: str) -> str:
+    """A fresh version folder under ``path``; later versions sort after earlier ones.
+
+    Saving a new version instead of overwriting leaves earlier states in place: readers
+    take the latest complete version, so a save supersedes without deleting anything.
+    """
+    import time
+
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
+    """The latest version folder under ``path`` that contains ``marker`` (None if none)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith("v")),
+        reverse=True,
+    )
+    for name in names:
+        candidate = f"{path.rstrip('/')}/{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{candidate}/{marker}")):
+            return candidate
+    return None

@@ -77,11 +77,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return raw.select(*[typed(f) for f in schema.fields])
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it back.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return a DataFrame reading it back.
 
-    Reading the written table back cuts the lineage, so later stages (and lost executors)
-    restart from the stored files instead of recomputing the job.
+    Existing data is never replaced unless the caller passes another ``mode``. Reading the
+    written table back cuts the lineage, so later stages (and lost executors) restart
+    from the stored files instead of recomputing the job.
     """
     writer = df.write.mode(mode)
     if partition_by:

@@ -2,9 +2,9 @@
 
 Both jobs use Structured Streaming state: the checkpoint records which delivered files were
 consumed and the state store holds per-key aggregates, so a stopped query resumes where
-it left off. Each micro-batch's changed aggregates are written by ``foreachBatch`` into an
-epoch folder of a state table (overwritten if an epoch is replayed after a failure, which
-makes the sink idempotent); readers take each key's row from its latest epoch.
+it left off. Each micro-batch's changed aggregates are appended by ``foreachBatch`` into an epoch
+folder of a state table; readers take each key's row from its latest epoch, so an epoch
+replayed after a failure (same rows again) changes nothing.
 
 No watermark is set: a change can arrive weeks late and must still count, so the state is
 kept for every key (a RocksDB state store keeps it on local disk at scale).
@@ -40,7 +40,9 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def _epoch_writer(table_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
+        # Appending never removes data; a replayed epoch adds identical rows, which the
+        # readers' latest-per-key step collapses, and a failed attempt leaves no files.
+        batch.write.mode("append").parquet(f"{table_dir}/epoch={epoch_id}")
 
     return write
 
