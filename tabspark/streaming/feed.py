@@ -7,7 +7,8 @@ folder of a state table; readers take each key's row from its latest epoch, so a
 replayed after a failure (same rows again) changes nothing.
 
 No watermark is set: a change can arrive weeks late and must still count, so the state is
-kept for every key (a RocksDB state store keeps it on local disk at scale).
+kept for every key; the queries run on the RocksDB state store, which keeps it on local
+disk rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -47,7 +48,28 @@ def _epoch_writer(table_dir: str):
     return write
 
 
+# State kept on local disk instead of executor memory: the de-duplication state holds every
+# change id ever seen, which grows with the feed.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _run(agg: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True, name: str | None = None):
+    """Start the query with the RocksDB state store; the session's own setting is restored
+    once the query has started (a query keeps the configuration it started with)."""
+    spark = agg.sparkSession
+    previous = spark.conf.get(_PROVIDER_KEY, None)
+    spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return _start(agg, table_dir, checkpoint_dir, available_now, name)
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_KEY)
+        else:
+            spark.conf.set(_PROVIDER_KEY, previous)
+
+
+def _start(agg: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, name: str | None):
     writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(_epoch_writer(table_dir))
