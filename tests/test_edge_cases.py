@@ -111,3 +111,27 @@ def test_csv_reader_infers_types_without_a_schema(spark, tmp_path):
     df = read_csv(spark, str(path))
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "string"]
     assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, 2.5, "a"), (2, None, "b"), (3, 4.0, None)]
+
+
+def test_drift_by_hand(spark):
+    import math
+
+    from tabspark.operators import drift
+
+    baseline = spark.createDataFrame([(1.0, "a"), (3.0, "b")], "x double, c string")
+    new = spark.createDataFrame([(4.0, "a"), (4.0, "a")], "x double, c string")
+    rows = {r.feature: r for r in drift.feature_drift(baseline, new, ["x"], ["c"]).collect()}
+    assert rows["x"].mean_shift == pytest.approx((4.0 - 2.0) / 1.0)
+    e = drift.SMOOTHING
+    expected = 0.5 * math.log((1 + e) / (0.5 + e)) + (-0.5) * math.log(e / (0.5 + e))
+    assert rows["c"].psi == pytest.approx(expected)
+    assert (rows["c"].baseline_rows, rows["c"].new_rows) == (2, 2)
+
+
+def test_version_differences_by_hand(spark):
+    df = spark.createDataFrame(
+        [("k1", "a", 1), ("k1", "a", 1), ("k1", "b", 1), ("k2", "a", 2), ("k3", None, 3), ("k3", "x", 3)],
+        "id string, c string, n int",
+    )
+    got = {(r.id, r.column_name): (r.versions, r.distinct_values) for r in quality.version_differences(df, "id").collect()}
+    assert got == {("k1", "c"): (2, 2), ("k3", "c"): (2, 2)}
