@@ -1,0 +1,45 @@
+"""Connected components of a table of links, by rounds of joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabspark.session import work_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node that each linked node reaches: ``node, component``.
+
+    ``links`` has two columns of node numbers, in any direction; repeated links and links to
+    itself do no harm, links with a null are left out. Each round hangs every node's larger
+    neighbours on its smallest one and then every node on the smallest of its smaller ones, which
+    keeps components and ends in one star for each. Only sums and joins by node are used, so a
+    node with very many links is spread over tasks. Every round is written to the shared folder.
+    """
+    spark = links.sparkSession
+    folder = work_dir(spark, "components")
+    a, b = links.columns
+    pairs = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema("u long, v long").parquet(f"{folder}/{name}")
+
+    def state(rows: DataFrame):
+        return rows.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+    pairs, number = written(pairs, "0"), 0
+    before, now = None, state(pairs)
+    while now != before and now[0]:
+        number += 1
+        both = pairs.union(pairs.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = written(large.distinct(), f"{number}-large")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u")
+        small = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", "m"))
+        pairs = written(small.distinct(), f"{number}-small")
+        before, now = now, state(pairs)
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(pairs.select("v", "v").distinct())

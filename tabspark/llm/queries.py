@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm import digest_index, source_mix, syncmers
+from tabspark.llm import digest_index, near_duplicates as near, source_mix, syncmers, token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +28,13 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of texts that are equal without white space."""
     return digest_index.deduplicate(documents(spark, folder), digest_index.new_index(spark))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles; the first of each stays."""
+    return near.near_duplicates(documents(spark, folder))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document for the byte-level BPE tokenizer in the folder ``TOKENIZER_DIR``."""
+    return token_counts.count_tokens(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
