@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm import digest_index, near_duplicates as near, source_mix, syncmers, token_counts
+from tabspark.llm import digest_index, language_id, near_duplicates as near, quality, source_mix, syncmers, token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +38,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document for the byte-level BPE tokenizer in the folder ``TOKENIZER_DIR``."""
     return token_counts.count_tokens(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out fold."""
+    return language_id.identify_languages(documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fold."""
+    return quality.score_quality(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 
-from tabspark.llm.text_arrays import mix, slices, words
+from tabspark.llm.text_arrays import Words, mix, slices
 
 #: Words of a shingle.
 SHINGLE_WORDS = 5
@@ -30,7 +30,8 @@ def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS) -> list[np.ndarray
     """
     out: list[np.ndarray] = []
     for first, last in slices(texts):
-        hashes, begins = words(texts[first:last])
+        read = Words(texts[first:last])
+        hashes, begins = read.hashes, read.begins
         padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
         sums = np.zeros(len(hashes), np.uint64)
         for k in range(size):

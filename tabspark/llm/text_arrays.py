@@ -66,18 +66,60 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def words(texts: list[str], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and where each text's words begin.
+class Words:
+    """All words of some texts in order: runs of characters other than space and ``\\t`` to ``\\r``.
 
-    Words are runs of characters other than space and ``\\t`` to ``\\r``; ``lower`` reads A-Z as
-    a-z. The second array has one entry more than there are texts.
+    Word ``i`` is ``flat[start[i]:end[i]]`` in UTF-8 with the hash ``hashes[i]``; text ``k`` has
+    the words ``begins[k]`` to ``begins[k + 1]``. ``lower`` reads A-Z as a-z.
     """
-    data = [t.encode("utf-8", "surrogatepass") for t in texts]
-    flat = np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)
-    if lower:
-        flat = _LOWER[flat]
-    space = _SPACE[flat]
-    turns = np.flatnonzero(space[1:] != space[:-1]) + 1
-    start, end = turns[::2], turns[1::2]
-    begins = np.cumsum([1, *(len(d) + 1 for d in data)])
-    return Spans(flat).hash(start, end), np.searchsorted(start, begins)
+
+    def __init__(self, texts: list[str], lower: bool = True, longest: int | None = None):
+        data = [t.encode("utf-8", "surrogatepass") for t in texts]
+        self.flat = np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)
+        if lower:
+            self.flat = _LOWER[self.flat]
+        space = _SPACE[self.flat]
+        turns = np.flatnonzero(space[1:] != space[:-1]) + 1
+        self.start, self.end = turns[::2], turns[1::2]
+        if longest and len(turns) and (self.end - self.start).max() > longest:  # longer words are cut up
+            parts = -(-(self.end - self.start) // longest)
+            place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            self.start, self.end = np.repeat(self.start, parts) + place * longest, np.repeat(self.end, parts)
+            self.end = np.minimum(self.start + longest, self.end)
+        self.begins = np.searchsorted(self.start, np.cumsum([1, *(len(d) + 1 for d in data)]))
+        self.hashes = Spans(self.flat).hash(self.start, self.end)
+
+
+class Memo:
+    """Remembers a row of numbers for each string that was worked on, by its hash.
+
+    There is one place for each value of the hash's last bits, held by the latest string that fell
+    there, so a worker's memory stays bounded.
+    """
+
+    def __init__(self, width: int, bits: int = 20):
+        self.keys = np.zeros(1 << bits, np.uint64)
+        self.table = np.zeros((1 << bits, width), np.float32)
+
+    def __reduce__(self):  # it is sent to workers empty
+        return Memo, (self.table.shape[1], len(self.keys).bit_length() - 1)
+
+    def rows(self, hashes: np.ndarray, work) -> np.ndarray:
+        """One row for each of some distinct hashes; ``work(missing)`` gives those of the places that are new."""
+        place = (hashes & np.uint64(len(self.keys) - 1)).astype(np.intp)
+        out = self.table[place]
+        missing = np.flatnonzero(self.keys[place] != hashes)
+        if len(missing):
+            out[missing] = work(missing)
+            self.keys[place[missing]] = hashes[missing]
+            self.table[place[missing]] = out[missing]
+        return out
+
+
+def text_sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of the words' rows ``values`` for each text; zeros for texts without words."""
+    out = np.zeros((len(begins) - 1, *values.shape[1:]))
+    filled = np.flatnonzero(np.diff(begins))
+    if len(filled):
+        out[filled] = np.add.reduceat(values, begins[filled], axis=0)
+    return out

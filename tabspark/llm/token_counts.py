@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.text_arrays import Spans, slices
+from tabspark.llm.text_arrays import Memo, Spans, slices
 
 #: Symbols of one chunk that is read from every state.
 CHUNK = 256
-#: Pieces and transitions that a worker remembers; beyond it starts afresh.
+#: Transitions that a worker remembers; beyond it starts afresh.
 REMEMBERED = 500_000
 
 # Classes of characters that the splitting pattern tells apart; END follows each text.
@@ -110,6 +109,10 @@ def piece_starts(kinds: np.ndarray, chunk: int = CHUNK) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+#: How a token that is a single byte was made: by no merge.
+BYTE = (-1, b"", b"")
+
+
 def byte_characters() -> dict[str, int]:
     """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -123,6 +126,7 @@ class CountingTransducer:
     def __init__(self, vocabulary: set[bytes], merges: dict[tuple[bytes, bytes], int]):
         self.vocabulary, self.merges = vocabulary, merges
         self.unfinished = {t[:k] for t in vocabulary for k in range(1, len(t))}
+        self.made = {a + b: (rank, a, b) for (a, b), rank in merges.items()}
         self.together: dict[tuple[bytes, bytes], bool] = {}
         self.restart()
 
@@ -130,23 +134,29 @@ class CountingTransducer:
         start = ((b"", None, 0),)
         self.states, self.numbers, self.steps = [start], {start: 0}, {}
 
-    def encode(self, data: bytes) -> list[bytes]:
-        """The tokens of a short string, by merging the best pair until none is left."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self.merges.get(p, len(self.merges)), i) for i, p in enumerate(pairwise(parts)))
-            if rank == len(self.merges):
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
     def stay_apart(self, a: bytes, b: bytes) -> bool:
-        """Whether token ``b`` can follow token ``a``: together they encode to themselves."""
+        """Whether token ``b`` can follow token ``a``: no merge ever joins them.
+
+        The merges that made both are taken back, the latest first. What then faces each other at
+        the border would have been joined if its own merge came before the one just taken back; of
+        equal merges the one further left comes first.
+        """
         known = self.together.get((a, b))
-        if known is None:
-            if len(self.together) > REMEMBERED:
-                self.together.clear()
-            known = self.together[a, b] = self.encode(a + b) == [a, b]
+        if known is not None:
+            return known
+        key, before, never = (a, b), len(self.merges), len(self.merges)
+        while True:
+            known = self.merges.get((a, b), never) >= before
+            (made_a, _, right), (made_b, left, _) = self.made.get(a, BYTE), self.made.get(b, BYTE)
+            if not known or made_a == made_b == -1:
+                break
+            if made_a > made_b:
+                a, before = right, made_a
+            else:
+                b, before = left, made_b + 1
+        if len(self.together) > REMEMBERED:
+            self.together.clear()
+        self.together[key] = known
         return known
 
     def step(self, state: int, byte: int) -> tuple[int, int]:
@@ -189,7 +199,7 @@ class TokenCounter:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         merges = {(as_bytes[a], as_bytes[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.transducer = CountingTransducer(set(as_bytes.values()), merges)
-        self.known: dict[int, int] = {}
+        self.memo = Memo(1)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text; strings of added tokens inside a text count as one."""
@@ -213,14 +223,13 @@ class TokenCounter:
         real = kinds[start] != END
         start, stop = start[real], stop[real]
         hashes, first, which = np.unique(Spans(flat).hash(start, stop), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        counts = [self.known.get(h) for h in hashes.tolist()]
-        for i, h in enumerate(hashes.tolist()):
-            if counts[i] is None:
-                piece = flat[start[first[i]]: stop[first[i]]].tobytes().decode("utf-32-le", "surrogatepass")
-                counts[i] = self.known[h] = self.transducer.count(piece.encode("utf-8", "surrogatepass"))
-        sums = np.concatenate([[0], np.cumsum(np.array(counts, np.int64)[which])])
+
+        def count(new: np.ndarray) -> np.ndarray:
+            pieces = (flat[start[i]: stop[i]].tobytes().decode("utf-32-le", "surrogatepass") for i in first[new].tolist())
+            return np.array([[self.transducer.count(p.encode("utf-8", "surrogatepass"))] for p in pieces])
+
+        counts = self.memo.rows(hashes, count)[:, 0].astype(np.int64)
+        sums = np.concatenate([[0], np.cumsum(counts[which])])
         upto = np.searchsorted(start, ends)
         return np.diff(sums[np.concatenate([[0], upto])])
 
