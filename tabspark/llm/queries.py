@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm import digest_index, language_id, near_duplicates as near, quality, source_mix, syncmers, token_counts
+from tabspark.llm import digest_index, language_id, language_model, near_duplicates as near, personal_data as personal, quality, source_mix, syncmers, token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +48,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels outside the held-out fold."""
     return quality.score_quality(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from the documents outside the held-out fold."""
+    return language_model.score_documents(documents(spark, folder))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, payment cards and phone numbers."""
+    return personal.find_personal_data(documents(spark, folder))
