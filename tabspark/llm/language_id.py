@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabspark.llm import labelled
 from tabspark.llm.gru import Adam, Gru, softmax
@@ -28,6 +29,7 @@ LONGEST = 48
 SAMPLE_DOCS, SAMPLE_CHARS = 1500, 1500
 STEPS, BATCH = 500, 384
 UNDETERMINED = "und"
+LABELS = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -110,17 +112,18 @@ def train(docs: DataFrame) -> ByteTagger | None:
 
 
 def identify(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every whole text.
+    """``docs`` with ``lang_pred`` and ``score`` from each whole ``text``, in place of columns of these names.
 
     The language is ``und`` with score 0 for null texts, texts without a letter, and without a
     tagger. The tagger's few kilobytes go along with the tasks.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tagger)
+    docs = docs.drop("lang_pred", "score")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = sent.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column("text").to_pylist()
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             lettered = [i for i, t in enumerate(texts) if tagger and t and LETTER.search(t)]
             if lettered:
@@ -128,14 +131,14 @@ def identify(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
                 scores[lettered] = p.max(1).clip(0, 1)
                 for i, k in zip(lettered, p.argmax(1).tolist()):
                     names[i] = tagger.languages[k]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(label, "doc_id long, lang_pred string, score double")
+    return docs.mapInArrow(label, StructType([*docs.schema.fields, *LABELS]))
 
 
 def identify_languages(docs: DataFrame, held_out_fold: int = 0) -> DataFrame:
     """Learns from all folds but one and labels every document: ``doc_id, held_out, lang_pred, score``."""
     held_out = labelled.in_fold(held_out_fold)
     tagger = train(docs.where(F.col("doc_id").isNotNull() & ~held_out))
-    return identify(docs, tagger).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identify(docs.select("doc_id", "text"), tagger).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm import digest_index, language_id, language_model, near_duplicates as near, personal_data as personal, quality, source_mix, syncmers, token_counts
+from tabspark.llm import digest_index, language_id, language_model, near_duplicates as near, personal_data as personal, quality, sampled_pieces, source_mix, syncmers, token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +58,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, payment cards and phone numbers."""
     return personal.find_personal_data(documents(spark, folder))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled segmentations of every document for the SentencePiece model in the folder ``TOKENIZER_DIR``."""
+    return sampled_pieces.sample_pieces(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
