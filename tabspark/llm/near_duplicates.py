@@ -28,6 +28,8 @@ LIKE_PERCENT = 75
 BANDS, BAND_SIZE = 64, 6
 #: Documents of one block of a group that is compared in full.
 BLOCK = 512
+#: Values that ids are hashed to when texts are picked for comparison; bounds what is broadcast.
+SLOTS = 1 << 20
 
 _SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
@@ -131,6 +133,9 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     cells = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # Only texts whose id may be among the candidates are shuffled: there are SLOTS values at most to compare with.
+    slots = groups.select(F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")).distinct()
+    texts = texts.join(F.broadcast(slots), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) == F.col("slot"), "left_semi")
     cells = cells.join(texts, cells["node"] == texts["doc_id"]).select(
         "component", "block", "node", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     cells = cells.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text")
