@@ -30,6 +30,8 @@ SAMPLES, SHARPNESS = 2, 1.0
 #: What a character outside the vocabulary costs more than the least likely piece.
 BYTE_PENALTY = 10.0
 SPACE = 0x2581
+#: Edges of known words' lattices beyond which a worker starts afresh.
+REMEMBERED = 6_000_000
 
 
 def read_pieces(model_file: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
@@ -60,16 +62,44 @@ def read_pieces(model_file: str) -> tuple[list[str], np.ndarray, np.ndarray, boo
 
 
 class Lattice:
-    """The lattices of some distinct words: every character is a node, and so is every word's end.
+    """The lattices of distinct words: every character is a node, and so is every word's end.
 
     The edges of node ``i`` are ``edge[i]`` to ``edge[i + 1]``, shortest piece first: their ``size``,
     piece (``ids``, -1 for a character that is spelled in bytes), log probability given the node
     (``chance``) and running sum of probabilities (``upto``).
     """
 
-    def __init__(self, codec: PieceCodec, chars: np.ndarray, length: np.ndarray):
-        self.first = np.cumsum(length + 1) - (length + 1)
-        left = np.repeat(self.first + length, length + 1) - np.arange(int((length + 1).sum()))  # characters up to the word's end
+    def __init__(self) -> None:
+        self.size, self.ids = np.zeros(0, np.int8), np.zeros(0, np.int32)
+        self.chance, self.upto = np.zeros(0, np.float32), np.zeros(0, np.float32)
+        self.edge, self.nodes = np.zeros(1, np.int64), 0
+        self.keys, self.places = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.int64)
+
+    def first_nodes(self, codec: PieceCodec, hashes: np.ndarray, flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The first node of each of some distinct words; words that were met before are still there."""
+        slot = (hashes & np.uint64(len(self.keys) - 1)).astype(np.intp)
+        out = self.places[slot]
+        new = np.flatnonzero(self.keys[slot] != hashes)
+        if len(new):
+            size = length[new]
+            inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            out[new] = self.add(codec, flat[np.repeat(start[new], size) + inside], size)
+            self.keys[slot[new]], self.places[slot[new]] = hashes[new], out[new]
+        return out
+
+    def put(self, name: str, used: int, values: np.ndarray) -> None:
+        """Puts values behind the used ones of an array, which grows by half when it is full."""
+        held = getattr(self, name)
+        if used + len(values) > len(held):
+            larger = np.empty(max(used + len(values), len(held) * 3 // 2), held.dtype)
+            larger[:used] = held[:used]
+            setattr(self, name, held := larger)
+        held[used: used + len(values)] = values
+
+    def add(self, codec: PieceCodec, chars: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Builds the lattices of words that are laid end to end in ``chars``."""
+        first = np.cumsum(length + 1) - (length + 1)
+        left = np.repeat(first + length, length + 1) - np.arange(int((length + 1).sum()))  # characters up to the word's end
         padded = np.zeros(len(left), np.uint32)
         padded[left > 0] = chars
         spans = Spans(padded)
@@ -96,11 +126,17 @@ class Lattice:
             beyond[nodes[a:b]] = sums
             chance[lo:hi] = total - np.repeat(sums, counts)
         back = np.argsort(source, kind="stable")
-        self.size, self.ids, self.chance = size[back], ids[back], chance[back]
-        self.edge = np.concatenate([[0], np.cumsum(np.bincount(source, minlength=len(left)))])
-        sums = np.concatenate([[0], np.cumsum(np.exp(self.chance))])
-        self.upto = sums[1:] - np.repeat(sums[self.edge[:-1]], np.diff(self.edge))
-        self.upto[self.edge[1:][np.diff(self.edge) > 0] - 1] = np.inf  # the last edge takes what rounding leaves
+        chance = chance[back]
+        edge = np.concatenate([[0], np.cumsum(np.bincount(source, minlength=len(left)))])
+        sums = np.concatenate([[0], np.cumsum(np.exp(chance))])
+        upto = sums[1:] - np.repeat(sums[edge[:-1]], np.diff(edge))
+        upto[edge[1:][np.diff(edge) > 0] - 1] = np.inf  # the last edge takes what rounding leaves
+        used = int(self.edge[self.nodes])
+        for name, values in (("size", size[back]), ("ids", ids[back]), ("chance", chance), ("upto", upto)):
+            self.put(name, used, values)
+        self.put("edge", self.nodes, edge + used)
+        self.nodes += len(left)
+        return first + self.nodes - len(left)
 
     def draw(self, nodes: np.ndarray, drawn: np.ndarray) -> np.ndarray:
         """An edge of each node, picked by a number between 0 and 1."""
@@ -116,7 +152,9 @@ class PieceCodec:
     """Samples segmentations of texts, and puts pieces together again."""
 
     def __init__(self, pieces: list[str], scores: np.ndarray, kinds: np.ndarray, lead: bool, sharpness: float = SHARPNESS):
+        self.made_from = pieces, scores, kinds, lead, sharpness
         self.lead = " " if lead else ""
+        self.lattice = Lattice()
         self.scores = (scores * sharpness).astype(np.float32)
         normal = np.flatnonzero(kinds == 1)
         self.byte_score = float(self.scores[normal].min()) - BYTE_PENALTY
@@ -139,6 +177,9 @@ class PieceCodec:
         if len(hashes):
             raise ValueError("too many pieces")
 
+    def __reduce__(self):  # it is sent to workers small, and each builds it once
+        return PieceCodec, self.made_from
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         out = np.full(len(hashes), -1, np.int32)
         for table, shift in enumerate((0, 24)):
@@ -167,11 +208,11 @@ class PieceCodec:
         cut[begins] = True
         word = np.flatnonzero(cut[:-1])
         stop = np.append(word[1:], len(flat))
-        _, at, which = np.unique(Spans(flat).hash(word, stop), return_index=True, return_inverse=True)
-        size = (stop - word)[at]
-        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        lattice = Lattice(self, flat[np.repeat(word[at], size) + inside], size)
-        node = np.repeat(lattice.first[which] - word, stop - word) + np.arange(len(flat))  # node of each character
+        distinct, at, which = np.unique(Spans(flat).hash(word, stop), return_index=True, return_inverse=True)
+        if self.lattice.edge[self.lattice.nodes] > REMEMBERED:
+            self.lattice = Lattice()
+        lattice = self.lattice
+        node = np.repeat(lattice.first_nodes(self, distinct, flat, word[at], (stop - word)[at])[which] - word, stop - word) + np.arange(len(flat))  # node of each character
         seeds = mix(keys.astype(np.uint64) + np.uint64(0x5EED))
 
         def noise(texts_: np.ndarray, places: np.ndarray, salt: int) -> np.ndarray:
@@ -193,13 +234,13 @@ class PieceCodec:
                 start, end = after[after < end], end[after < end]
             places = np.flatnonzero(chosen >= 0)
             edges, owner = chosen[places], text[places]
-            chance = lattice.chance[edges]
+            chance = lattice.chance[edges].astype(float)
             bounds, sums = np.searchsorted(places, begins), np.concatenate([[0], np.cumsum(chance)])
             # What is left of each region: other pieces at each place from where the path left the one before.
-            left, options = -np.expm1(np.minimum(chance, 0)), np.diff(lattice.edge)[node[places]] - 1
+            left, options = -np.expm1(np.minimum(chance, 0)), lattice.edge[node[places] + 1] - lattice.edge[node[places]] - 1
             for i in live if number else ():
                 k = int(np.searchsorted(places, turn[i]))
-                left[k] -= np.exp(lattice.chance[barred[i]]).sum()
+                left[k] -= np.exp(lattice.chance[barred[i]].astype(float)).sum()
                 options[k] -= len(barred[i])
             mass = np.log(np.maximum(left, 1e-300)) + sums[:-1] - sums[bounds[owner]]
             gumbel = mass - np.log(-np.log(noise(owner, places - begins[owner], 4 * number + 3)))
@@ -225,7 +266,7 @@ class PieceCodec:
                 chosen[begins[i]: begins[i + 1]] = -1
                 chosen[path[:k]] = taken[:k]
                 lo, hi = lattice.edge[node[place]], lattice.edge[node[place] + 1]
-                open_ = np.exp(lattice.chance[lo:hi])
+                open_ = np.exp(lattice.chance[lo:hi].astype(float))
                 open_[np.array(used) - lo] = 0
                 upto = np.cumsum(open_)
                 drawn = noise(np.array([i]), np.array([place - begins[i]]), 4 * number + 5)[0] * upto[-1]
@@ -272,10 +313,10 @@ def sample_pieces(docs: DataFrame, model_file: str, samples: int = SAMPLES, shar
     and empty texts have one segmentation, without pieces; a text with fewer segmentations than
     ``samples`` has them all. The noise is seeded by ``doc_id``; rows without one share a seed.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
+    sent = docs.sparkSession.sparkContext.broadcast(PieceCodec(*read_pieces(model_file), sharpness))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(*sent.value, sharpness)
+        codec = sent.value
         for batch in batches:
             texts, ids = batch.column(1).to_pylist(), batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False)
             for first, last in slices(texts):
