@@ -25,7 +25,7 @@ from tabspark.llm.text_arrays import Words, slices
 from tabspark.session import work_dir
 
 #: Frequent words that every task holds, and the classes they are sorted into.
-FREQUENT, CLASSES = 131_072, 40
+FREQUENT, CLASSES = 65_536, 40
 UNITS, WINDOW, LANES = 16, 32, 512
 #: Documents that the recurrent layer learns from, characters of each, and steps of learning.
 SAMPLE_DOCS, SAMPLE_CHARS, STEPS = 3000, 3000, 400
@@ -44,7 +44,10 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n = np.unique(tokens(batch.column(0).to_pylist())[0], return_counts=True)
+            texts = batch.column(0).to_pylist()
+            parts = [np.unique(tokens(texts[a:b])[0], return_counts=True) for a, b in slices(texts)]
+            found, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.intp))
+            n = np.bincount(which, np.concatenate([p[1] for p in parts]) if parts else None, len(found)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -178,7 +181,7 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1) -> DataFrame:
         model, row = sent.value, TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for first, last in slices(texts, 4_000_000):
+            for first, last in slices(texts, 2_000_000):
                 hashes, begins = tokens(texts[first:last])
                 places = model.places(hashes)
                 other = places == len(model.words)
