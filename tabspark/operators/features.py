@@ -135,5 +135,5 @@ def load_encoder(spark: SparkSession, path: str) -> EncoderState:
     version = latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no saved encoding state under {path}")
-    rows = spark.read.schema(SLOT_SCHEMA).parquet(version).limit(MAX_VOCABULARY + 1000).collect()
+    rows = spark.read.schema(SLOT_SCHEMA).parquet(version).collect()
     return EncoderState.from_slots([tuple(r) for r in rows])

@@ -31,12 +31,14 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str], lg_config_k: int
     agg = df.agg(
         *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"d{i}") for i, c in enumerate(cols)],
         *[F.max(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
+        # the sketch passes over empty strings, which are a value like any other
+        *[F.coalesce(F.max((F.col(c) == "").cast("int")), F.lit(0)).alias(f"e{i}") for i, c in enumerate(cols)],
     )
     rows = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"d{i}").cast("long").alias("approx_distinct"),
+                (F.col(f"d{i}") + F.col(f"e{i}")).cast("long").alias("approx_distinct"),
                 F.coalesce(F.col(f"n{i}"), F.lit(False)).alias("has_null"),
             )
             for i, c in enumerate(cols)

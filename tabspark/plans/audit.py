@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from tabspark.functions.text import is_blank, parse_number
 from tabspark.operators import cleaning, profiling, quality
-from tabspark.session import work_dir
-from tabspark.sources.tables import read_table, write_table
+from tabspark.session import output_path
+from tabspark.sources.tables import read_csv, read_table, table_path, write_table
+from tabspark.spec import SUBSCRIBER_SCHEMA
 from tabspark.spec import SUBSCRIBERS as SPEC
 
 SUBSCRIBERS_TABLE = "subscriber_records"
@@ -57,7 +58,7 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The string columns other than the id, with their 1-based positions: what an audit profiles."""
-    df = subscribers(spark, data_dir)
+    df = spark.read.parquet(table_path(data_dir, SUBSCRIBERS_TABLE))  # the file's own schema
     picked = cleaning.select_columns(df, T.StringType, exclude=(SPEC.key,))
     return spark.createDataFrame(picked, "column_name string, position int")
 
@@ -83,7 +84,13 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_subscriber_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the raw file with its declared schema and write the audit table."""
     audit = audit_table(spark, data_dir)
-    return write_table(audit, out_dir or work_dir(spark, "audit_table"))
+    return write_table(audit, output_path(spark, out_dir, "audit_table"))
+
+
+def ingest_subscriber_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read the raw file from CSV, matching columns by the header's names, and write the audit table."""
+    audit = cleaning.prepare_audit(read_csv(spark, path, SUBSCRIBER_SCHEMA), SPEC)
+    return write_table(audit, output_path(spark, out_dir, "audit_table"))
 
 
 # --- quality checks -------------------------------------------------------------------
@@ -140,7 +147,7 @@ def rule_violation_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     """Rows breaking an active rule, written to a quarantine table for follow-up."""
     rules = quality.active_rules(read_table(spark, data_dir, "consistency_rules"))
     rows = quality.rule_violation_rows(subscribers(spark, data_dir), SPEC.key, rules)
-    return write_table(rows, out_dir or work_dir(spark, "quarantine", "rule_violations"))
+    return write_table(rows, output_path(spark, out_dir, "quarantine", "rule_violations"))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +255,7 @@ def eda_audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Run the exploratory audit of the subscriber file and write the report table."""
     raw = subscribers(spark, data_dir)
     report = eda_report(cleaning.prepare_audit(raw, SPEC), raw.columns)
-    return write_table(report, out_dir or work_dir(spark, "eda_report"))
+    return write_table(report, output_path(spark, out_dir, "eda_report"))
 
 
 def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.operators import changefeed
-from tabspark.session import work_dir
+from tabspark.session import output_path
 from tabspark.sources.tables import read_table, write_table
 from tabspark.spec import ATTRIBUTE_NAMES
 
@@ -32,4 +32,4 @@ def upsert_account_updates(spark: SparkSession, data_dir: str, out_dir: str | No
     target = read_table(spark, data_dir, "subscriber_records")
     feed = read_table(spark, data_dir, "account_updates")
     merged = changefeed.merge_changes(target, feed, KEY, ATTRIBUTE_NAMES)
-    return write_table(merged, out_dir or work_dir(spark, "merged_subscribers"))
+    return write_table(merged, output_path(spark, out_dir, "merged_subscribers"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.operators import cleaning, features, splitting
-from tabspark.session import work_dir
+from tabspark.session import output_path, work_dir
 from tabspark.sources.tables import read_table, write_table
 from tabspark.spec import SUBSCRIBERS as SPEC
 
@@ -131,7 +131,7 @@ def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[
 
 def prepare_feature_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encoded rows of all three splits, fitted on training rows only, as written."""
-    encoded, _ = prepare_datasets(spark, data_dir, out_dir or work_dir(spark, "feature_datasets"))
+    encoded, _ = prepare_datasets(spark, data_dir, output_path(spark, out_dir, "feature_datasets"))
     return encoded
 
 

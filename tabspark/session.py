@@ -110,6 +110,11 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def output_path(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
+    """Where a job writes a table: a new version below ``out_dir``, so that it can run again, or the work folder."""
+    return new_version(out_dir) if out_dir else work_dir(spark, *parts)
+
+
 def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
     """The latest version folder under ``path`` that contains ``marker`` (None if none)."""
     jvm = spark.sparkContext._jvm

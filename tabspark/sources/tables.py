@@ -45,16 +45,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema (if one is known)."""
-    schema = schema or SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    schema, path = schema or SCHEMAS.get(name), table_path(data_dir, name)
+    if schema is None:
+        return spark.read.parquet(path)
+    require_columns(spark.read.parquet(path).columns, schema, path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def require_columns(found: Sequence[str], schema: T.StructType, path: str) -> None:
+    """Stops with an error when a file lacks a declared column."""
+    missing = [c for c in schema.names if c not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the declared columns {', '.join(missing)}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a comma-separated file with a header, against a declared schema or, without
-    one, with types inferred from the data (an extra pass over the file).
+    one, with types inferred from the data (an extra pass over the file). Columns are matched
+    by the header's names, and quoted fields may hold line breaks.
 
     Every field is read as text first; the usual missing-value tokens become null and the
     rest is cast with ``try_cast``, so a malformed number is null rather than a failed job.
@@ -64,8 +72,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         schema = spark.read.csv(
             path, header=True, inferSchema=True, escape='"', nullValue="NA", enforceSchema=False
         ).schema
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=text_schema, escape='"', multiLine=False, mode="PERMISSIVE")
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, mode="PERMISSIVE")
+    require_columns(raw.columns, schema, path)
     missing = F.array(*[F.lit(t) for t in CSV_MISSING_TOKENS])
 
     def typed(f: T.StructField):
