@@ -1,10 +1,12 @@
 """Near-duplicate documents by sketches of their word shingles, confirmed on the full sets.
 
 Documents with equal shingle sets form a class and go on as one. The sketch of each class is cut
-into bands; classes that agree in a band are candidates, each tied to the smallest one of the band
-only. The groups that candidates form are then compared in full, in blocks of bounded size, and
-documents whose sets are alike enough are linked. With the bands below, two documents of similarity
-0.75 are missed with a probability of about 3 in a million, more similar ones more rarely still.
+into bands; classes that agree in a band are candidates, and the smallest of a band leads it. Each class is
+first compared with the leader that it shares most bands with, which joins nearly all copies in one
+pass whose cost grows with their number only. What shares a band and is still apart is then compared
+in full, in blocks of bounded size, but for pairs within the largest part of a group, joined already.
+With the bands below, two documents of similarity 0.75 are missed with a probability of about 3 in a
+million, more similar ones more rarely still.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from tabspark.session import work_dir
 #: Documents are linked when 100 * intersection >= LIKE_PERCENT * union.
 LIKE_PERCENT = 75
 BANDS, BAND_SIZE = 64, 6
-#: Documents of one block of a group that is compared in full.
+#: Documents of one block; at most two blocks are compared in one place.
 BLOCK = 512
 #: Values that ids are hashed to when texts are picked for comparison; bounds what is broadcast.
 SLOTS = 1 << 20
@@ -109,6 +111,49 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes[tied]), pa.array(nodes[first[tied]])], names=["a", "b"])
 
 
+def links_in_cells(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the nodes that meet in a cell, confirmed on their whole texts.
+
+    ``cells`` holds ``part, low, high, block, node``: a cell is one ``part, low, high``, in which two
+    different blocks are compared with each other, a single one with itself. Only texts whose id may be
+    among the nodes are shuffled: there are ``SLOTS`` values at most to compare with.
+    """
+    slots = cells.select(F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")).distinct()
+    texts = texts.join(F.broadcast(slots), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) == F.col("slot"), "left_semi")
+    filled = cells.join(texts, cells["node"] == texts["doc_id"]).select("part", "low", "high", "block", "node", "text")
+    filled = filled.repartition("part", "low", "high").sortWithinPartitions("part", "low", "high")
+    return filled.mapInArrow(confirm, "a long, b long")
+
+
+def cells_of_leaders(nearest: DataFrame) -> DataFrame:
+    """Cells in which each node of ``nearest`` (``node, lead, blocks``) meets its leader and some of its other followers."""
+    followers = nearest.select("lead", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "node")
+    leaders = nearest.select("lead", "blocks").distinct().select(
+        "lead", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("lead").alias("node"))
+    return followers.union(leaders).select(F.col("lead").alias("part"), F.col("block").alias("low"), F.col("block").alias("high"), F.lit(0).alias("block"), "node")
+
+
+def cells_of_groups(members: DataFrame, block: int) -> DataFrame:
+    """Cells in which all nodes of a group meet, but for those that share the group's most frequent label.
+
+    ``members`` holds ``part, node, label``. Blocks of nodes with other labels come first in number.
+    """
+    labels = members.groupBy("part", "label").agg(F.count("*").alias("n"))
+    groups = labels.groupBy("part").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("settled"), F.sum("n").alias("n"))
+    small = F.col("n") <= block
+    groups = groups.select(
+        "part", "main", small.alias("small"),
+        F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("settled")) / block)).cast("int").alias("open"),
+        F.when(small, 0).otherwise(F.ceil(F.col("settled") / block)).cast("int").alias("closed"))
+    done = (F.col("label") == F.col("main")) & ~F.col("small")
+    spread = F.xxhash64("node")
+    placed = members.join(groups, "part").withColumn("done", done).withColumn(
+        "block", F.when(F.col("done"), F.col("open") + F.pmod(spread, F.greatest("closed", F.lit(1)))).otherwise(F.pmod(spread, F.col("open"))).cast("int"))
+    last = F.when(F.col("done"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return placed.select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node")
+
+
 def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -118,29 +163,32 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(sign, _SIGNED).write.parquet(f"{folder}/signed")
-    signed = spark.read.schema(_SIGNED).parquet(f"{folder}/signed")
-
-    signed.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")).write.parquet(f"{folder}/classes")
-    classes = spark.read.schema("set_key binary, first_id long, bands array<long>").parquet(f"{folder}/classes")
-
-    bands = classes.where("first_id is not null").select("first_id", F.explode("bands").alias("band"))
-    heads = bands.groupBy("band").agg(F.min("first_id").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
-    candidates = bands.join(heads, "band").where("first_id != head").select("first_id", "head")
-    groups = connected_components(candidates)
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    cells = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # Only texts whose id may be among the candidates are shuffled: there are SLOTS values at most to compare with.
-    slots = groups.select(F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")).distinct()
-    texts = texts.join(F.broadcast(slots), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) == F.col("slot"), "left_semi")
-    cells = cells.join(texts, cells["node"] == texts["doc_id"]).select(
-        "component", "block", "node", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    cells = cells.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text")
-    cells = cells.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-    joined = connected_components(cells.mapInArrow(confirm, "a long, b long"))
+    signed = written(texts.mapInArrow(sign, _SIGNED), "signed")
+    classes = written(signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "classes")
+
+    bands = classes.where("first_id is not null").select(F.col("first_id").alias("node"), F.explode("bands").alias("band"))
+    heads = bands.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
+    shared = written(bands.join(heads, "band").select("band", "node", "head"), "shared")
+
+    votes = shared.where("node != head").groupBy("node", "head").agg(F.count("*").alias("votes"))
+    nearest = votes.groupBy("node").agg(F.max_by("head", F.struct("votes", -F.col("head"))).alias("lead"))
+    blocks = nearest.groupBy("lead").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    nearest = written(nearest.join(blocks, "lead").select("node", "lead", "blocks"), "nearest")
+    joined = connected_components(links_in_cells(cells_of_leaders(nearest), texts))
+
+    known = shared.join(joined, "node", "left").withColumn("label", F.coalesce("component", "node")).join(nearest, "node", "left")
+    met = (F.col("node") == F.col("head")) | ((F.col("lead") == F.col("head")) & (F.col("blocks") == 1))
+    apart = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.every(met).alias("met")).where("low != high and not met")
+    rest = known.join(apart, "band", "left_semi").where("node != head").select("node", "head")
+    groups = connected_components(rest).join(joined.withColumnRenamed("component", "label"), "node", "left")
+    members = groups.select(F.col("component").alias("part"), "node", F.coalesce("label", "node").alias("label"))
+    joined = connected_components(joined.union(links_in_cells(cells_of_groups(members, block), texts)))
 
     firsts = classes.select("set_key", "first_id").join(joined, F.col("first_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))
