@@ -56,15 +56,21 @@ def weighted_log_loss(
 ) -> DataFrame:
     """Per group: rows and mean of ``w*y*softplus(-z) + (1-y)*softplus(z)``, divided by rows.
 
-    ``weights`` supplies ``pos_weight`` per ``weight_keys`` (a small table joined on its keys);
-    the loss is null where the weight is null.
+    ``weights`` supplies ``pos_weight`` per ``weight_keys``; the loss is null where the weight
+    is null. Both parts of the loss are summed first, so only sums are joined with weights.
     """
     z, y = F.col(score), F.col(label).cast("double")
-    joined = df.join(weights.select(*weight_keys, "pos_weight"), list(weight_keys), "left")
-    term = F.col("pos_weight") * y * softplus(-z) + (F.lit(1.0) - y) * softplus(z)
+    parts = df.groupBy(*dict.fromkeys([*groups, *weight_keys])).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(z * y).alias("_scored"),
+        F.sum(y * softplus(-z)).alias("_pos_loss"),
+        F.sum((F.lit(1.0) - y) * softplus(z)).alias("_neg_loss"),
+    )
+    joined = parts.join(weights.select(*weight_keys, "pos_weight"), list(weight_keys), "left")
+    total = F.sum(F.col("pos_weight") * F.col("_pos_loss") + F.col("_neg_loss"))
     return joined.groupBy(*groups).agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.when(F.count_if(F.col("pos_weight").isNull()) == 0, F.avg(term)).alias("loss"),
+        F.sum("_rows").cast("long").alias("rows"),
+        F.when(F.count_if(F.col("pos_weight").isNull()) == 0, F.try_divide(total, F.sum("_scored"))).alias("loss"),
     )
 
 

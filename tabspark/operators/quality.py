@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from tabspark.functions.text import WHITESPACE, is_blank, strip
 from tabspark.operators.ranking import exact_quantiles_from_freq, value_frequencies
+from tabspark.session import work_dir
+from tabspark.sources.tables import write_table
 from tabspark.operators.reshape import to_long
 from tabspark.spec import Rule, TableSpec
 
@@ -134,53 +136,20 @@ def _numeric_long(audit: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()
     return to_long(audit, cols, ids, "column_name", "value", "double")
 
 
-# Columns with at most this many distinct values are ranked by Spark's exact ``percentile``,
-# whose buffer holds one counter per distinct value; larger ones use the bucketed ranking.
-DISTINCT_VALUES_IN_MEMORY = 1_000_000
-
-
-def distinct_estimates(cols: Sequence[str]) -> list[Column]:
-    """Sketch estimates of each column's distinct values, to fuse into another aggregation."""
-    return [F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"_distinct_{i}") for i, c in enumerate(cols)]
-
-
-def quantile_values(
-    audit: DataFrame, cols: Sequence[str], probs: Sequence[float], estimates: dict[str, int] | None = None
-) -> dict[tuple[str, float], float | None]:
+def quantile_values(audit: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[tuple[str, float], float | None]:
     """Exact linearly interpolated quantiles ``{(column, p): value}`` (None without values).
 
-    A sketch pass estimates each column's distinct values. Columns under the limit get
-    Spark's exact ``percentile`` in one aggregation (memory grows with distinct values,
-    not rows); the others get the bucketed exact ranking. Only ``len(cols) * len(probs)``
-    numbers reach the driver, where they become constants of the follow-up scans.
+    Distinct values with their counts are written once and ranked in buckets of about a
+    million values. Only ``len(cols) * len(probs)`` numbers reach the driver, where they
+    become constants of the follow-up scans.
     """
     probs = [float(p) for p in probs]
-    if estimates is None:
-        row = audit.agg(*distinct_estimates(cols)).collect()[0]
-        estimates = {c: row[f"_distinct_{i}"] for i, c in enumerate(cols)}
-    small = [c for c in cols if estimates[c] <= DISTINCT_VALUES_IN_MEMORY]
-    large = [c for c in cols if c not in small]
-    out: dict[tuple[str, float], float | None] = {}
-    if small:
-        row = audit.agg(
-            *[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(f"q{i}") for i, c in enumerate(small)]
-        ).collect()[0]
-        for i, c in enumerate(small):
-            values = row[f"q{i}"]
-            for j, p in enumerate(probs):
-                out[(c, p)] = None if values is None else float(values[j])
-    if large:
-        # About a million distinct values per ranking bucket, between 2^8 and 2^16 buckets.
-        bits = min(16, max(8, math.ceil(math.log2(max(estimates[c] for c in large) / 1_000_000 + 1))))
-        freq = value_frequencies(_numeric_long(audit, large), "column_name", "value")
-        found = {
-            (r.column_name, r.p): r.quantile
-            for r in exact_quantiles_from_freq(freq, "column_name", "value", probs, bits).collect()
-        }
-        for c in large:
-            for p in probs:
-                out[(c, p)] = found.get((c, p))
-    return out
+    freq = value_frequencies(_numeric_long(audit, cols), "column_name", "value")
+    freq = write_table(freq, work_dir(audit.sparkSession, "value-frequencies"))
+    bits = max(1, math.ceil(math.log2(freq.count() / 1_000_000 + 1)))
+    rows = exact_quantiles_from_freq(freq, "column_name", "value", probs, bits).collect()
+    found = {(r.column_name, r.p): r.quantile for r in rows}
+    return {(c, p): found.get((c, p)) for c in cols for p in probs}
 
 
 def approx_quantile_values(
@@ -364,9 +333,8 @@ def rule_violation_rows(df: DataFrame, key: str, rules: list[tuple[int, Rule]])
 def quality_summary(audit: DataFrame, spec: TableSpec, raw_columns: Sequence[str]) -> DataFrame:
     """All quality checks as ``(metric, value double)`` rows.
 
-    Three passes over the table: one fused aggregation for every counting metric (plus
-    the distinct-value sketches that pick the quantile method), the exact quantiles, and
-    one grouping over all raw columns. The grouped table (one row per distinct row with
+    Three passes over the table: one fused aggregation for every counting metric, the
+    exact quantiles, and one grouping over all raw columns. The grouped table (one row per distinct row with
     its copies) then yields the duplicate counts, regrouped by id and without the id, and
     the outlier counts, since copies share their values.
     """
@@ -387,11 +355,10 @@ def quality_summary(audit: DataFrame, spec: TableSpec, raw_columns: Sequence[str
         (f"{phone.name}_mismatches", _count_if(rule_broken(phone))),
         *[(f"{r.name}_mismatches", _count_if(rule_broken(r))) for r in deps],
     ]
-    counts = audit.agg(*[e.alias(f"m{i}") for i, (_, e) in enumerate(named)], *distinct_estimates(cols)).collect()[0]
+    counts = audit.agg(*[e.alias(f"m{i}") for i, (_, e) in enumerate(named)]).collect()[0]
     values = {n: counts[f"m{i}"] for i, (n, _) in enumerate(named)}
-    estimates = {c: counts[f"_distinct_{i}"] for i, c in enumerate(cols)}
 
-    quantiles = quantile_values(audit, cols, [0.01, 0.25, 0.75, 0.99], estimates)
+    quantiles = quantile_values(audit, cols, [0.01, 0.25, 0.75, 0.99])
     bounds = fences(quantiles, cols, 1.5)
 
     # The number column is derived from the raw text, so it is recomputed on the groups.

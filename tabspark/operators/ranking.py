@@ -140,8 +140,7 @@ def exact_quantiles_from_freq(
         F.min_by("_x", "_rank").alias("_x_lo"),
         F.max_by("_x", "_rank").alias("_x_hi"),
     )
-    return result.select(
-        group_col,
-        "p",
-        (F.col("_x_lo") + (F.col("_pos") - F.col("_lo")) * (F.col("_x_hi") - F.col("_x_lo"))).alias("quantile"),
-    )
+    low, high, part = F.col("_x_lo"), F.col("_x_hi"), F.col("_pos") - F.col("_lo")
+    # Infinite neighbours are weighted one by one: their difference would not be a number.
+    between = F.when(F.abs(low) == F.lit(float("inf")), (1 - part) * low + part * high).otherwise(low + part * (high - low))
+    return result.select(group_col, "p", F.when((low == high) | (part == 0), low).otherwise(between).alias("quantile"))

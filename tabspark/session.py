@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,16 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be a shared file system visible to every executor. When the
     setting is absent and Spark runs in local mode, a fresh local folder is created and
-    registered; on a cluster an absent setting is an error, never a silent local path.
+    registered; on a cluster an absent setting is an error, never a silent local path. The
+    setting itself is returned, not Spark's sub-folder of one application, so that later
+    applications find saved models.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    configured, current = sc.getConf().get("spark.checkpoint.dir", None), sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="tabspark-checkpoints-")
@@ -68,31 +69,8 @@ def work_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return path
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop-supported file system."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, on any Hadoop-supported file system."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.isdir(local)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

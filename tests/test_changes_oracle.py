@@ -34,13 +34,13 @@ def test_merge_is_idempotent_under_redelivery(spark, data_root):
     assert a == b
 
 
-def test_shuffle_merge_with_hot_keys_equals_broadcast_merge(spark, data_root):
+def test_merge_does_not_depend_on_hot_keys(spark, data_root):
     from tabspark.sources.tables import read_table
 
     data_dir = str(data_root / "sf0.01")
     target = read_table(spark, data_dir, "subscriber_records")
     feed = read_table(spark, data_dir, "account_updates")
     assert changefeed.hot_keys(target, "customerID", 1000) == ["CU-UNASSIGNED"]
-    broadcast = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES)
-    shuffled = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES, broadcast_limit=0)
-    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, shuffled.collect()))
+    split = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES)
+    plain = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES, hot_divisor=1)
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))

@@ -118,3 +118,17 @@ def test_saved_state_round_trip(spark, data_root, tmp_path):
     state = features.fit_encoder(modelling.eligible(spark, data_dir), SUBSCRIBERS)
     in_memory = features.encode(modelling._scoring_rows(spark, data_dir), state).select("request_id", "features")
     assert sorted(map(tuple, reloaded.collect()), key=str) == sorted(map(tuple, in_memory.collect()), key=str)
+
+
+def test_split_of_a_row_copied_many_times(spark):
+    rows = [(i % 2, i) for i in range(40)] + [(0, 99)] * 500
+    df = spark.createDataFrame(rows, "label int, v int")
+    splits = [
+        splitting.train_val_test_split(df.repartition(n), "label", ["v"]).groupBy("split", "label", "v").count().collect() for n in (1, 7)
+    ]
+    assert sorted(splits[0]) == sorted(splits[1])
+    totals = {}
+    for r in splits[0]:
+        totals[(r.split, r.label)] = totals.get((r.split, r.label), 0) + r["count"]
+    quotas = splitting.split_quotas({0: 520, 1: 20}, 0.2, 0.2)
+    assert totals == {(s, c): n for c in (0, 1) for s, n in zip(("test", "val", "train"), (*quotas[c], {0: 520, 1: 20}[c] - sum(quotas[c])))}

@@ -38,16 +38,20 @@ def test_exact_quantiles_match_numpy(spark, probs):
     assert got[("y", 0.01)] == pytest.approx(1.03)
 
 
-def test_both_quantile_paths_agree(spark, data_root, monkeypatch):
+def test_quantiles_equal_the_built_in_percentile(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     table = audit.audit_table(spark, data_dir)
     cols = list(SUBSCRIBERS.outlier_columns)
     probs = [0.01, 0.25, 0.75, 0.99]
-    in_memory = quality.quantile_values(table, cols, probs)
-    monkeypatch.setattr(quality, "DISTINCT_VALUES_IN_MEMORY", 0)
-    bucketed = quality.quantile_values(table, cols, probs)
-    for key, value in in_memory.items():
-        assert bucketed[key] == pytest.approx(value, rel=1e-12)
+    got = quality.quantile_values(table, cols, probs)
+    exact = table.agg(*[F.percentile(F.col(c).cast("double"), F.array(*map(F.lit, probs))).alias(c) for c in cols]).first()
+    for (column, p), value in got.items():
+        assert value == pytest.approx(exact[column][probs.index(p)], rel=1e-12)
+
+
+def test_infinite_quantiles(spark):
+    df = spark.createDataFrame([(1.0,), (float("inf"),), (float("inf"),)], "v double")
+    assert quality.quantile_values(df, ["v"], [0.0, 0.25, 0.75]) == {("v", 0.0): 1.0, ("v", 0.25): float("inf"), ("v", 0.75): float("inf")}
 
 
 def test_quartile_fences_of_small_column(spark):
