@@ -220,21 +220,27 @@ def evaluate(
     groups = list(groups)
     triples = score_triples(df, groups, label, score)
     z = F.col(score)
-    w = F.col("pos_weight")
-    if weights is None:
-        weighted = triples.withColumn("pos_weight", F.lit(pos_weight).cast("double"))
-    else:
-        weighted = triples.join(weights.select(*weight_keys, "pos_weight"), list(weight_keys), "left")
     pred = z >= F.lit(0.0)
-    sums = weighted.groupBy(*groups).agg(
-        F.sum(F.col("_pos") + F.col("_neg")).cast("long").alias("rows"),
-        F.sum("_pos").cast("long").alias("positives"),
-        F.sum(w * F.col("_pos") * softplus(-z) + F.col("_neg") * softplus(z)).alias("_loss_sum"),
-        F.count_if(w.isNull()).alias("_no_weight"),
+    parts = triples.groupBy(*dict.fromkeys([*groups, *weight_keys])).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("rows"),
+        F.sum("_pos").alias("positives"),
+        F.sum(F.col("_pos") * softplus(-z)).alias("_pos_loss"),
+        F.sum(F.col("_neg") * softplus(z)).alias("_neg_loss"),
         F.sum(F.when(pred, F.col("_pos")).otherwise(0)).alias("tp"),
         F.sum(F.when(pred, F.col("_neg")).otherwise(0)).alias("fp"),
         F.sum(F.when(~pred, F.col("_pos")).otherwise(0)).alias("fn"),
     )
+    # Weights are constant within a part, so they are joined with its sums.
+    if weights is None:
+        weighted = parts.withColumn("pos_weight", F.lit(pos_weight).cast("double"))
+    else:
+        weighted = parts.join(weights.select(*weight_keys, "pos_weight"), list(weight_keys), "left")
+    w = F.col("pos_weight")
+    sums = weighted.groupBy(*groups).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("rows", "positives", "tp", "fp", "fn")],
+        F.sum(w * F.col("_pos_loss") + F.col("_neg_loss")).alias("_loss_sum"),
+        F.count_if(w.isNull()).alias("_no_weight"),
+    )
     ranked = cumulative_below(triples, groups, score, ["_neg"])
     credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
     auc_value = F.when(
