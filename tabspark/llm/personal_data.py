@@ -2,8 +2,9 @@
 
 Four patterns find e-mail addresses, IP addresses, payment cards and phone numbers in their usual
 forms. A linear-chain conditional random field over word shapes, trained from the small labelled table
-below, reads the words around every digit or ``@`` and adds spans in other forms, such as phone numbers
-without a country code. Spans of the patterns always stay; an added span never touches one.
+below, reads the words around every digit, ``@`` and spelt-out ``at`` or ``dot``, and adds spans in other
+forms, such as phone numbers without a country code or ``name at host dot example``. Spans of the patterns
+always stay; an added span never touches one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tabspark.llm.text_arrays import Words, slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words before and after a word with a digit or ``@`` that are read with it.
+#: Words before and after a marked word that are read with it.
 NEAR = 2
 
 # Invented examples; [kind words] marks personal data.
@@ -62,6 +63,24 @@ the id 20240117 and the id 993120 differ
 from 1914 to 1918 and from 1939 to 1945
 isbn 978-3-16-148410-0 is a book
 copyright 2019 2020 2021 by the authors
+write to [email lena.voss (at) post.example] for a place
+ask [email tomas at gardens dot example] for seeds
+send it to [email j_marsh at north.example] by friday
+the U.S. army was at war by then
+he was at home when the rain began
+at the end of the day they met at noon
+she looked at him and at the sea
+at least it is over, at last
+the U.K. and the U.S. were at peace
+a shop, e.g. the one at the corner, is open
+they live at St. Mary's, at the river
+a dot on the map is a town
+the first dot is red and the next dot is blue
+the dot com years are over
+well-known people stood at the well-kept gate
+it began at once. Then it stopped at dawn.
+they sat at at least two tables, at at most four
+the item(s) at hand and/or those at sea
 """
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -106,10 +125,12 @@ def features(words: list[str]) -> list[list[str]]:
     """What the model sees of each word: its shape, its number of digits, and its neighbours'."""
     shapes = [shape(w.strip(".,;:!?\"'")) for w in words]
     digits = [min(len(_DIGIT.findall(w)), 17) for w in words]
-    small = [w.lower() if w.lower() in ("at", "dot", "@") else "" for w in words]
+    small = [w if w in ("at", "dot", "@") else "" for w in (w.lower().strip("()[]{}<>") for w in words)]
     own = [f"{s}|{n}" for s, n in zip(shapes, digits)]
-    around = ["", *own, ""]
-    return [[f"s{s}", f"d{n}", f"o{o}", f"w{w}", f"p{a}", f"n{b}"] for s, n, o, w, a, b in zip(shapes, digits, own, small, around, around[2:])]
+    around, joins = ["", *own, ""], ["", *small, ""]
+    ahead = [f"{a} {b}" for a, b in zip(small, [*small[2:], "", ""])]  # "at ... dot" is an address, "at" alone seldom
+    return [[f"s{s}", f"d{n}", f"o{o}", f"w{w}", f"p{a}", f"n{b}", f"after {c}", f"before {d}", f"ahead {e}", f"next {f}"]
+            for s, n, o, w, a, b, c, d, e, f in zip(shapes, digits, own, small, around, around[2:], joins, joins[2:], ahead, [*ahead[1:], ""])]
 
 
 class ShapeField:
@@ -191,15 +212,30 @@ class ShapeField:
 
 _MARK = np.zeros(256, bool)
 _MARK[[*range(48, 58), 64]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+
+def spelt_out(flat: np.ndarray) -> np.ndarray:
+    """Where ``at`` or ``dot`` begins, in any case and with no letter on either side; ``flat`` has a space at both ends."""
+    out, letter, small = np.zeros(len(flat), bool), _LETTER[flat], flat | 32
+    for word in (b"at", b"dot"):
+        n = len(flat) - len(word) - 1
+        if n > 0:
+            found = ~letter[:n] & ~letter[len(word) + 1:]
+            for k, byte in enumerate(word, 1):
+                found &= small[k: k + n] == byte
+            out[1: n + 1] |= found
+    return out
 
 
 def marked_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of words around digits and ``@``: text, first word and last word of each, with the words' places.
+    """Runs of words around digits, ``@`` and spelt-out ``at`` or ``dot``: text, first word and last word of each, with the words' places.
 
     Returns (text, run, start, end) columns as one array by word, in code points.
     """
     read = Words(texts, lower=False)
-    marks = np.concatenate([[0], np.cumsum(_MARK[read.flat])])
+    marks = np.concatenate([[0], np.cumsum(_MARK[read.flat] | spelt_out(read.flat))])
     marked = np.flatnonzero(marks[read.end] > marks[read.start])
     text = np.repeat(np.arange(len(texts)), np.diff(read.begins))
     near = (marked[:, None] + np.arange(-NEAR, NEAR + 1)).ravel()

@@ -85,6 +85,23 @@ def test_personal_data(spark):
     assert [got[n + 5].n_phone, got[n + 5].n_added, got[n + 4].n_phone] == [0, 1, 1] and got[0].spans == ""
 
 
+def test_every_labelled_form_is_found_in_texts(spark):
+    read = [personal_data.ShapeField.read(line) for line in personal_data.LABELLED.strip().splitlines()]
+    read = [(" ".join(words), " ".join(w for w, k in zip(words, labels) if k), max(labels)) for words, labels in read]
+    read = [r for r in read if not personal_data.pattern_spans(r[0])]  # what a pattern finds stays as it is
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, [(i, t) for i, (t, _, _) in enumerate(read)])).collect()}
+    for i, (text, inside, label) in enumerate(read):
+        start = text.find(inside)
+        assert got[i] == (f"{personal_data.KINDS[label - 1]}:{start}:{start + len(inside)}" if label else ""), text
+
+
+def test_spelt_out_addresses_without_digits(spark):
+    # addresses made up for the test
+    texts = ["please ask ines.falk at harbour dot example for it", "or ben(at)studio.example , he knows", "Ida_Holm[AT]farm.example", "we met at the station, at noon", "the U.S. team was at home"]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(5)] == ["email:11:43", "email:3:24", "email:0:24", "", ""]
+
+
 @pytest.mark.parametrize("job", [language_id.identify_languages, language_model.score_documents, personal_data.find_personal_data])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
