@@ -23,8 +23,13 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents in no determinable language: null texts and texts without a letter."""
+    """Leaves out documents in no determinable language: null texts and texts without a letter.
+
+    This also holds for tables without any ``lang`` to learn from.
+    """
     tagger = language_id.train(docs.where(~labelled.in_fold(0)))
+    if tagger is None:
+        return docs.where(F.col("text").rlike("\\p{L}"))
     named = language_id.identify(docs, tagger)
     return named.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
