@@ -9,17 +9,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm import digest_index, labelled, language_id, near_duplicates, sampled_pieces, source_mix
 from tabspark.session import work_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id, null included, is in ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("chosen"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen"]), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``row``, a number for each row, and ``doc``, its columns; ids can repeat or lack, and copies of a row must stay apart.
+
+    Written once, so that every later read sees the same numbers.
+    """
+    rows, path = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), work_dir(spark, "numbered-documents")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    """The documents with their row's number as ``doc_id``."""
+    return rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """One row of each group of ``groups`` (``row, group``): the first by ``order``, then the one with the smallest id."""
+    place = F.struct(*order, F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row").alias("row"))
+    first = rows.select("row", place.alias("place")).join(groups, "row").groupBy("group").agg(F.min("place").alias("place"))
+    return rows.join(first.select("place.row"), "row", "left_semi").select("doc.*")
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,20 +51,25 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text, white space aside."""
-    return _only(docs, digest_index.deduplicate(docs, digest_index.new_index(spark)).where("kept"))
+    """One document of each text, white space aside: the longest."""
+    rows = _numbered(spark, docs)
+    found = digest_index.deduplicate(_by_number(rows), digest_index.new_index(spark))
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")), -F.coalesce(F.char_length("doc.text"), F.lit(0)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    rows = _numbered(spark, docs)
+    found = near_duplicates.near_duplicates(_by_number(rows))
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    taken = source_mix.take_copies(docs).where("copies > 0").select(F.col("doc_id").alias("taken"), "copies").distinct()
-    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken"]))
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*(docs[c] for c in docs.columns))
+    rows = _numbered(spark, docs)
+    taken = source_mix.take_copies(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), keep=("row",)).where("copies > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return rows.join(taken.select("row", "copies"), "row").select("doc", copies.alias("copy")).select("doc.*")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

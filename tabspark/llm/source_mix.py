@@ -52,16 +52,16 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, repe
     return rows.select("source", "source_size", "n_docs", target.alias("target"))
 
 
-def take_copies(docs: DataFrame, seed: int = SEED) -> DataFrame:
+def take_copies(docs: DataFrame, seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often each document is taken: ``doc_id, source, size, source_size, target, copies``.
 
     Texts count by their words; null texts have none. A null source is a source of its own. The
     result depends on ids, sources and sizes alone, not on how rows are spread. Rows that share
-    id, source and size are taken in turn.
+    id, source and size are taken in turn, in the order of the columns ``keep``, which are returned too.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "source-mix")
-    docs.select("doc_id", "source", n_words(F.col("text")).alias("size")).write.parquet(f"{folder}/sizes")
+    docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), *keep).write.parquet(f"{folder}/sizes")
     rows = spark.read.parquet(f"{folder}/sizes")
 
     # Sizes of about a tenth more than the one before share a band; bands of many rows are dealt out by id.
@@ -82,10 +82,10 @@ def take_copies(docs: DataFrame, seed: int = SEED) -> DataFrame:
     blocks.write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
 
-    place = Window.partitionBy("source", "band", "part").orderBy("size", F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    place = Window.partitionBy("source", "band", "part").orderBy("size", F.xxhash64("doc_id", F.lit(seed)), "doc_id", *keep)
     rows = rows.withColumn("place", F.row_number().over(place))
     same = F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.band") == F.col("b.band")) & (F.col("d.part") == F.col("b.part"))
     rank = F.col("before") + F.col("place")
     crossed = F.floor(rank * F.col("rate") + F.col("offset")) - F.floor((rank - 1) * F.col("rate") + F.col("offset"))
     return rows.alias("d").join(blocks.alias("b"), same).select(
-        "d.doc_id", "d.source", "d.size", "b.source_size", "b.target", crossed.cast("long").alias("copies"))
+        "d.doc_id", "d.source", "d.size", "b.source_size", "b.target", crossed.cast("long").alias("copies"), *(f"d.{c}" for c in keep))

@@ -1,10 +1,35 @@
 """Stages of the corpus pipeline on tables with odd rows. All texts are made up."""
 
+import random
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
-from tests.llm.rows import SCHEMA
+from tabspark.llm import source_mix
+from tests.llm.rows import SCHEMA, documents, sentence
 
 
 def test_unlabelled_documents_stay(spark):
     texts = ["plain words", None, "", "12 34 !", "Ünï", "日本語"]
     docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()) == [0, 4, 5]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.without_exact_copies, corpus_pipeline.without_near_copies])
+def test_one_row_of_each_text_whatever_the_ids(spark, stage):
+    rng = random.Random(6)
+    texts = [sentence(rng, 60, 10**6) for _ in range(6)]
+    rows = [(5, texts[0]), (5, texts[0]), (3, texts[0]), (7, texts[1]), (7, texts[2]), (8, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4]), (None, texts[0])]
+    got = stage(spark, documents(spark, rows).repartition(3), "")
+    assert got.columns == documents(spark, rows).columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(3, texts[0]), (7, texts[1]), (7, texts[2]), (None, texts[3]), (None, texts[4])])
+
+
+def test_repeated_rows_are_mixed_by_their_own_copies(spark):
+    docs = documents(spark, [(i % 20, sentence(random.Random(i % 20), 10 + i % 3), "en", f"s{i % 2}", 0) for i in range(90)])
+    wanted = Counter()
+    for r in source_mix.take_copies(docs).collect():
+        wanted[r.doc_id, r.size] += r.copies
+    got = Counter((r.doc_id, len(r.text.split())) for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
+    assert got == +wanted
