@@ -4,8 +4,8 @@ A text is read as a row of words. Every window of ``2 * inner`` words holds ``in
 shorter substrings of ``inner`` words; the window is an anchor when the substring with the
 smallest hash lies at its first or last place. Whether a window is chosen depends on its own
 words alone, so a passage keeps its anchors wherever it stands and whatever surrounds it. The
-fingerprint keeps the smallest anchor hashes, and the share that two fingerprints have in
-common estimates how far the texts overlap.
+fingerprint keeps all anchors with their places, so passages can be found and aligned; the share
+of anchors that two fingerprints have in common tells how far the texts overlap.
 
 Runs of characters without white space are read in pieces of ``WORD_CHARS``, so that texts
 without spaces have anchors too.
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 #: Words of an inner substring; an anchor is twice as long.
 INNER_WORDS = 2
-#: Anchor hashes that a fingerprint keeps at most.
-SKETCH_SIZE = 64
 #: Longest piece that counts as one word.
 WORD_CHARS = 24
 #: Rows that make a block worth while when documents are put in order, and the most blocks.
@@ -33,7 +31,7 @@ def bind(value: Column, use) -> Column:
 
 
 def syncmer_anchors(text: Column, inner: int = INNER_WORDS) -> Column:
-    """Hashes of the closed syncmers of ``text`` in text order.
+    """The closed syncmers of ``text`` in text order: ``hash``, and ``word``, the place of its first word from 0.
 
     A text without any (fewer words than a window and its neighbours need) has one anchor,
     its own hash; an empty text has none.
@@ -50,33 +48,27 @@ def syncmer_anchors(text: Column, inner: int = INNER_WORDS) -> Column:
             chosen = F.lit(True)
             for b in between:
                 chosen = chosen & (least <= b)
-            return F.when(chosen, F.xxhash64(first, last))
+            return F.when(chosen, F.struct(F.xxhash64(first, last).alias("hash"), i.alias("word")))
 
         # the last substrings run past the end of the text and start no window
         return F.filter(F.transform(F.slice(h, 1, F.greatest(F.size(h) - 2 * inner + 1, F.lit(0))), anchor), lambda a: a.isNotNull())
 
-    return bind(bind(substrings, anchors), lambda a: F.when((F.size(a) > 0) | (text == ""), a).otherwise(F.array(F.xxhash64(text))))
+    return bind(bind(substrings, anchors), lambda a: F.when((F.size(a) > 0) | (text == ""), a).otherwise(
+        F.array(F.struct(F.xxhash64(text).alias("hash"), F.lit(0).alias("word")))))
 
 
-def fingerprint(text: Column, inner: int = INNER_WORDS, size: int = SKETCH_SIZE) -> Column:
-    """The ``size`` smallest distinct anchor hashes of a text, in order; null counts as empty."""
-    return F.slice(F.sort_array(F.array_distinct(syncmer_anchors(F.coalesce(text, F.lit("")), inner))), 1, size)
+def fingerprint(text: Column, inner: int = INNER_WORDS) -> Column:
+    """All anchors of a text with their places; null counts as empty."""
+    return syncmer_anchors(F.coalesce(text, F.lit("")), inner)
 
 
-def likeness(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
-    """Estimated share of anchors that two fingerprinted texts have in common, 0 to 1.
+def likeness(a: Column, b: Column) -> Column:
+    """Share of distinct anchor hashes that two fingerprinted texts have in common, 0 to 1.
 
-    Among the smallest hashes of both sketches together, the share found in both. Two empty
-    texts are alike (1), an empty text and any other are not (0).
+    Two empty texts are alike (1), an empty text and any other are not (0).
     """
-    together = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(
-        bind(together, lambda t: F.size(F.array_intersect(t, F.array_intersect(a, b))) / F.size(t)))
-
-
-def as_text(print_: Column) -> Column:
-    """A fingerprint as one string: its hashes in hexadecimal, joined."""
-    return F.array_join(F.transform(print_, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    a, b = a["hash"], b["hash"]
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
 
 
 def with_next(docs: DataFrame, columns: list[str], most_blocks: int = BLOCKS_AT_MOST) -> DataFrame:
@@ -108,20 +100,22 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     (or all) of the first ones of the next document by id. Returns ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint``, the likeness of the text's fingerprint to
     that of its edited version (``near_edited``) and to the next document's (``near_next``).
+    Fingerprints are arrays of ``hash, word``.
     Null texts count as empty; an empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(texts.withColumn("own", fingerprint(F.col("text"))), ["text", "own"])
+    rows = with_next(texts, ["text"])  # fingerprints come after, so that only texts are moved
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next.text", F.lit(1), half))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "own", F.col("next.own").alias("following"), edited.alias("edited"))
-    return rows.withColumn("other", fingerprint(F.col("edited"))).select(
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "text", F.col("next.text").alias("following"), edited.alias("edited"))
+    rows = rows.select("doc_id", "n_chars", "edited", *(fingerprint(F.col(c)).alias(p) for c, p in (("text", "own"), ("edited", "other"), ("following", "after"))))
+    return rows.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("other")).alias("edited_fingerprint"),
+        F.col("own").alias("fingerprint"),
+        F.col("other").alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"),
+        likeness(F.col("own"), F.col("after")).alias("near_next"),
     )

@@ -106,7 +106,18 @@ def test_fingerprints_follow_the_overlap(spark):
     rows = [(1, base), (2, base), (3, "new words first " + base), (4, sentence(rng, 2000, 10**6))]
     prints = {r.doc_id: r.p for r in documents(spark, rows).select("doc_id", syncmers.fingerprint(F.col("text")).alias("p")).collect()}
     assert prints[1] == prints[2]
-    assert len(set(prints[1]) & set(prints[3])) > 55 and not set(prints[1]) & set(prints[4])
+    hashes = {i: {a.hash for a in p} for i, p in prints.items()}
+    assert len(hashes[1] & hashes[3]) > 55 / 64 * len(hashes[1]) and not hashes[1] & hashes[4]
+
+
+def test_short_passages_of_long_texts_are_found_in_place(spark):
+    rng = random.Random(9)
+    words, passage = sentence(rng, 20_000, 10**6).split(), sentence(rng, 50, 10**6)
+    rows = [(1, " ".join([*words[:9000], passage, *words[9000:]])), (2, passage), (3, " ".join(words))]
+    prints = {r.doc_id: {a.hash: a.word for a in r.p} for r in documents(spark, rows).select("doc_id", syncmers.fingerprint(F.col("text")).alias("p")).collect()}
+    assert len(prints[2]) > 15 and {prints[1][h] - at for h, at in prints[2].items()} == {9000}
+    assert not prints[3].keys() & prints[2].keys()
+    assert documents(spark, rows[:1]).select(syncmers.likeness(syncmers.fingerprint(F.col("text")), syncmers.fingerprint(F.lit(rows[2][1])))).first()[0] < 1
 
 
 def test_anchors_are_the_closed_syncmers(spark):
