@@ -7,8 +7,8 @@ words alone, so a passage keeps its anchors wherever it stands and whatever surr
 fingerprint keeps all anchors with their places, so passages can be found and aligned; the share
 of anchors that two fingerprints have in common tells how far the texts overlap.
 
-Runs of characters without white space are read in pieces of ``WORD_CHARS``, so that texts
-without spaces have anchors too.
+In scripts written without spaces, and in runs of more than ``WORD_CHARS`` characters without
+white space, every character is a word, so that an insertion changes only the anchors around it.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 #: Words of an inner substring; an anchor is twice as long.
 INNER_WORDS = 2
-#: Longest piece that counts as one word.
+#: Longest run without white space that counts as one word.
 WORD_CHARS = 24
+#: Characters that words are made of: all but white space and the scripts without spaces (Thai to Myanmar, Khmer, Chinese, Japanese).
+IN_WORDS = "\\x21-\\u0DFF\\u10A0-\\u177F\\u1800-\\u2E7F\\u3130-\\u318F\\uA000-\\uF8FF\\uFB00-\\x{1FFFF}\\x{40000}-\\x{10FFFF}\\x00-\\x08\\x0E-\\x1F"
+#: A short run of these as a whole, or else one character.
+WORD = f"(?<![{IN_WORDS}])[{IN_WORDS}]{{1,{WORD_CHARS}}}+(?![{IN_WORDS}])|[^\\x20\\x09-\\x0D]"
 #: Rows that make a block worth while when documents are put in order, and the most blocks.
 BLOCK_ROWS = 5_000
 BLOCKS_AT_MOST = 4_096
@@ -36,7 +40,7 @@ def syncmer_anchors(text: Column, inner: int = INNER_WORDS) -> Column:
     A text without any (fewer words than a window and its neighbours need) has one anchor,
     its own hash; an empty text has none.
     """
-    words = F.regexp_extract_all(text, F.lit(f"[^\\x20\\x09-\\x0D]{{1,{WORD_CHARS}}}"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     substrings = bind(words, lambda w: F.transform(
         w, lambda word, i: F.xxhash64(word, *[F.get(w, i + k) for k in range(1, inner)])))
 

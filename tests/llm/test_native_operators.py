@@ -120,6 +120,15 @@ def test_short_passages_of_long_texts_are_found_in_place(spark):
     assert documents(spark, rows[:1]).select(syncmers.likeness(syncmers.fingerprint(F.col("text")), syncmers.fingerprint(F.lit(rows[2][1])))).first()[0] < 1
 
 
+@pytest.mark.parametrize("letters", [range(0x4E00, 0x5E00), range(0xE01, 0xE2F), range(97, 123)])
+def test_shifted_passages_without_spaces_keep_their_anchors(spark, letters):
+    rng = random.Random(10)
+    text = "".join(chr(rng.choice(letters)) for _ in range(600))
+    rows = [(1, text), (2, chr(letters[0]) + text), (3, text[100:500])]
+    prints = {r.doc_id: {a.hash for a in r.p} for r in documents(spark, rows).select("doc_id", syncmers.fingerprint(F.col("text")).alias("p")).collect()}
+    assert len(prints[1]) > 200 and prints[1] <= prints[2] and prints[3] <= prints[1]
+
+
 def test_anchors_are_the_closed_syncmers(spark):
     text = sentence(random.Random(2), 120)
     words = text.split()
