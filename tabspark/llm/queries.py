@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm import digest_index, language_id, language_model, near_duplicates as near, personal_data as personal, quality, sampled_pieces, source_mix, syncmers, token_counts
+from tabspark.llm import digest_index, language_id, language_model, near_duplicates as near, personal_data as personal
+from tabspark.llm import quality, sampled_pieces, source_mix, syncmers, token_alignment, token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +64,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two sampled segmentations of every document for the SentencePiece model in the folder ``TOKENIZER_DIR``."""
     return sampled_pieces.sample_pieces(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level BPE tokenizer and of the SentencePiece model in ``TOKENIZER_DIR`` line up in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(documents(spark, folder), *files)
