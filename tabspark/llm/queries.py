@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm import digest_index, language_id, language_model, near_duplicates as near, personal_data as personal
-from tabspark.llm import quality, sampled_pieces, source_mix, syncmers, token_alignment, token_counts
+from tabspark.llm import quality, repeated_passages, sampled_pieces, source_mix, syncmers, token_alignment, token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of the byte-level BPE tokenizer and of the SentencePiece model in ``TOKENIZER_DIR`` line up in every document."""
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return token_alignment.align_tokens(documents(spark, folder), *files)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stood earlier in the corpus."""
+    return repeated_passages.remove_repeated_passages(documents(spark, folder)).drop("kept")
