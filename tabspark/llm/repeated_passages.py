@@ -34,7 +34,9 @@ BLOCK = 20_000
 #: Digests of sent stretches that a task remembers (a power of two).
 SENT = 1 << 18
 
-_STRETCHES = "key long, digest long, doc long, start int, n int, lead int"
+# ``shape`` holds the number of strings, times 256, and the place of the core: whoever reads rows of
+# stretches needs all columns, so that one shuffle serves all.
+_STRETCHES = "key long, digest long, doc long, start int, shape int"
 
 
 def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -78,8 +80,8 @@ def send_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             digests[slot], owners[slot] = digest[first], ids[owner[first]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key[first].view(np.int64)), pa.array(digest[first].view(np.int64)), pa.array(ids[owner[first]]),
-                 *(pa.array(c[first].astype(np.int32)) for c in (start - begins[owner], n, lead))],
-                names=["key", "digest", "doc", "start", "n", "lead"])
+                 *(pa.array(c[first].astype(np.int32)) for c in (start - begins[owner], n * 256 + lead))],
+                names=["key", "digest", "doc", "start", "shape"])
 
 
 class Suffixes:
@@ -259,9 +261,9 @@ def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     texts = docs.select(doc, F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     sent = texts.select("doc", "text").mapInArrow(send_stretches, _STRETCHES).repartition("key")
-    firsts = sent.groupBy("key", "digest").agg(F.min(F.struct("doc", "start")).alias("at"), F.first("n").alias("n"), F.first("lead").alias("lead"))
+    firsts = sent.groupBy("key", "digest").agg(F.min(F.struct("doc", "start")).alias("at"), F.first("shape").alias("shape"))
     kinds = F.count("*").over(Window.partitionBy("key"))
-    firsts = firsts.select("key", "at.doc", "at.start", "n", "lead", kinds.alias("kinds"))
+    firsts = firsts.select("key", "at.doc", "at.start", F.shiftright("shape", 8).alias("n"), (F.col("shape") % 256).alias("lead"), kinds.alias("kinds"))
 
     placed = texts.repartition("doc")  # both joins with texts read this one shuffle
     unsettled = firsts.where("kinds > 1").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n", "lead", (F.col("kinds") > crowd).alias("crowded"))).alias("listed"))
