@@ -29,7 +29,6 @@ LONGEST = 48
 SAMPLE_DOCS, SAMPLE_CHARS = 1500, 1500
 STEPS, BATCH = 500, 384
 UNDETERMINED = "und"
-LABELS = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -111,14 +110,14 @@ def train(docs: DataFrame) -> ByteTagger | None:
     return tagger
 
 
-def identify(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` from each whole ``text``, in place of columns of these names.
+def identify(docs: DataFrame, tagger: ByteTagger | None, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with language and score of each whole ``text`` in the columns ``into``, in place of columns of these names.
 
     The language is ``und`` with score 0 for null texts, texts without a letter, and without a
     tagger. The tagger's few kilobytes go along with the tasks.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tagger)
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*into)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = sent.value
@@ -132,9 +131,9 @@ def identify(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
                 for i, k in zip(lettered, p.argmax(1).tolist()):
                     names[i] = tagger.languages[k]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, *into])
 
-    return docs.mapInArrow(label, StructType([*docs.schema.fields, *LABELS]))
+    return docs.mapInArrow(label, StructType([*docs.schema.fields, StructField(into[0], StringType()), StructField(into[1], DoubleType())]))
 
 
 def identify_languages(docs: DataFrame, held_out_fold: int = 0) -> DataFrame:

@@ -225,12 +225,15 @@ def remove_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """What stays of each text when only the listed strings are new."""
     for batch in batches:
         out = []
-        for doc_id, text, listed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "listed"))):
+        listed = batch.column("listed")
+        upto = np.concatenate([[0], np.cumsum(listed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+        starts, counts = (listed.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "n"))
+        for doc_id, text, lo, hi in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), upto.tolist(), upto[1:].tolist()):
             data = text.encode()
             removed, spans = 0, 0
             change = np.zeros(max(0, len(data) - LENGTH + 1) + 1, np.int64)
             if len(change) > 1:
-                start, n = np.array([(s["start"], s["n"]) for s in listed or ()], np.int64).reshape(-1, 2).T
+                start, n = starts[lo:hi], counts[lo:hi]
                 np.add.at(change, np.minimum(start, len(change) - 1), 1)
                 np.add.at(change, np.minimum(start + n, len(change) - 1), -1)
                 repeat = np.flatnonzero(np.cumsum(change[:-1]) == 0)

@@ -9,7 +9,8 @@ bound; the best region is opened, its best segmentation is drawn, and what is le
 
 Pieces never reach over the start of a word, so the lattice of a text is a chain of word lattices, and
 a batch builds each distinct word's only once. Noise comes from hashes of the row key and the place in
-the text, so a row gets the same samples wherever and however often it is worked on.
+the text, so a row gets the same samples wherever and however often it is worked on. Copies of a row that
+follow each other are numbered, and each has noise of its own.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ SAMPLES, SHARPNESS = 2, 1.0
 BYTE_PENALTY = 10.0
 SPACE = 0x2581
 #: Edges of known words' lattices beyond which a worker starts afresh.
-REMEMBERED = 6_000_000
+REMEMBERED = 3_000_000
+#: Characters that are worked on together; each takes a few hundred bytes of a worker's memory.
+SLICE_CHARS = 250_000
 
 
 def read_pieces(model_file: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
@@ -305,22 +308,36 @@ class PieceCodec:
         return np.concatenate([*parts, ids[before:]])
 
 
+def number_copies(ids: np.ndarray, last: tuple[int, int]) -> np.ndarray:
+    """How many equal ids stand right before each; ``last`` is the id before the first, and its number."""
+    new = np.diff(ids, prepend=last[0]) != 0
+    at = np.arange(len(ids))
+    begin = np.maximum.accumulate(np.where(new, at, -1))
+    return np.where(begin < 0, last[1] + 1 + at, at - begin)
+
+
 def sample_pieces(docs: DataFrame, model_file: str, samples: int = SAMPLES, sharpness: float = SHARPNESS) -> DataFrame:
     """Distinct sampled segmentations of every whole text, one row for each.
 
     Returns ``doc_id, sample`` (from 0), ``pieces`` (ids), ``log_prob``, ``log_inclusion`` (log of the
     probability to be among the samples) and ``restored``, whether decoding gives the text again. Null
     and empty texts have one segmentation, without pieces; a text with fewer segmentations than
-    ``samples`` has them all. The noise is seeded by ``doc_id``; rows without one share a seed.
+    ``samples`` has them all. The noise is seeded by ``doc_id``, and by the number of rows with the same
+    one (or without one) right before, so that a repeated document gets other samples each time.
     """
     sent = docs.sparkSession.sparkContext.broadcast(PieceCodec(*read_pieces(model_file), sharpness))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = sent.value
+        codec, before = sent.value, (0, -1)
         for batch in batches:
+            if not batch.num_rows:
+                continue
             texts, ids = batch.column(1).to_pylist(), batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False)
-            for first, last in slices(texts):
-                rows = list(codec.sample(texts[first:last], ids[first:last].view(np.uint64), samples))
+            copy = number_copies(ids, before)
+            before = int(ids[-1]), int(copy[-1])
+            seeds = np.where(copy > 0, mix(ids.view(np.uint64) + mix(copy.astype(np.uint64))), ids.view(np.uint64))
+            for first, last in slices(texts, SLICE_CHARS):
+                rows = list(codec.sample(texts[first:last], seeds[first:last], samples))
                 text, number, pieces, chance, inclusion = zip(*rows)
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([

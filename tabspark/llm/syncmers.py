@@ -66,6 +66,11 @@ def fingerprint(text: Column, inner: int = INNER_WORDS) -> Column:
     return syncmer_anchors(F.coalesce(text, F.lit("")), inner)
 
 
+def as_text(anchors: Column) -> Column:
+    """A fingerprint written as ``hash:word`` for each anchor, joined by commas; the hash is in hexadecimal."""
+    return F.array_join(F.transform(anchors, lambda a: F.concat(F.lower(F.hex(a["hash"])), F.lit(":"), a["word"].cast("string"))), ",")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of distinct anchor hashes that two fingerprinted texts have in common, 0 to 1.
 
@@ -104,7 +109,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     (or all) of the first ones of the next document by id. Returns ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint``, the likeness of the text's fingerprint to
     that of its edited version (``near_edited``) and to the next document's (``near_next``).
-    Fingerprints are arrays of ``hash, word``.
+    Fingerprints are text, ``hash:word`` for each anchor.
     Null texts count as empty; an empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -118,8 +123,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("own").alias("fingerprint"),
-        F.col("other").alias("edited_fingerprint"),
+        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("other")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("other")).alias("near_edited"),
         likeness(F.col("own"), F.col("after")).alias("near_next"),
     )
