@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tabspark.llm import digest_index, labelled, language_id, near_duplicates, sampled_pieces, source_mix
 from tabspark.session import work_dir
 
+#: Share of its bytes that a document must have in one language.
+LEAST_CERTAIN = 0.4
+ROWS_AT_ONCE = 1_000
+
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``row``, a number for each row, and ``doc``, its columns; ids can repeat or lack, and copies of a row must stay apart.
@@ -38,16 +42,25 @@ def _first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFr
     return rows.join(first.select("place.row"), "row", "left_semi").select("doc.*")
 
 
+def _few_at_once(spark: SparkSession) -> None:
+    """Whole documents are long, so fewer rows than usual are handed to a Python worker at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents in no determinable language: null texts and texts without a letter.
+    """Leaves out documents in no determinable language.
 
-    This also holds for tables without any ``lang`` to learn from.
+    These are null texts, texts without a letter, and texts in which the network finds less than
+    ``LEAST_CERTAIN`` of any language. Tables without any ``lang`` to learn from lose only the first two.
     """
+    _few_at_once(spark)
     tagger = language_id.train(docs.where(~labelled.in_fold(0)))
     if tagger is None:
         return docs.where(F.col("text").rlike("\\p{L}"))
-    named = language_id.identify(docs, tagger)
-    return named.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    taken = {c.lower() for c in docs.columns}
+    language, certainty = (next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken) for name in ("language", "certainty"))
+    named = language_id.identify(docs, tagger, (language, certainty))
+    return named.where((F.col(language) != language_id.UNDETERMINED) & (F.col(certainty) >= LEAST_CERTAIN)).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,6 +72,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _few_at_once(spark)
     rows = _numbered(spark, docs)
     found = near_duplicates.near_duplicates(_by_number(rows))
     return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
@@ -73,7 +87,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sampled segmentations of every document."""
+    """Sampled segmentations of every document; one that the mix takes twice gets different ones each time."""
+    _few_at_once(spark)
     return sampled_pieces.sample_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
