@@ -70,21 +70,21 @@ class _NetParams(HasFeaturesCol, HasLabelCol):
     splitCol = Param(Params._dummy(), "splitCol", "column naming each row's split", typeConverter=TypeConverters.toString)
     maxEpochs = Param(Params._dummy(), "maxEpochs", "epoch budget", typeConverter=TypeConverters.toInt)
     seed = Param(Params._dummy(), "seed", "seed of initial weights, dropout and batch order", typeConverter=TypeConverters.toInt)
-    rowsPerPartition = Param(Params._dummy(), "rowsPerPartition", "training rows per partition", typeConverter=TypeConverters.toInt)
+    partitions = Param(Params._dummy(), "partitions", "parts that learn side by side (0: one for each core)", typeConverter=TypeConverters.toInt)
 
     def __init__(self):
         super().__init__()
         self._setDefault(featuresCol="features", labelCol="label", splitCol="split", maxEpochs=100, seed=42,
-                         rowsPerPartition=50_000)
+                         partitions=0)
 
 
 class ChurnNetClassifier(Estimator, _NetParams, MLWritable, MLReadable):
     """Trains the network on the ``train`` rows, stopping on the AUC of the ``val`` rows;
     the positive class weight is negatives / positives of the training rows."""
 
-    def __init__(self, maxEpochs: int = 100, seed: int = 42, rowsPerPartition: int = 50_000, splitCol: str = "split"):
+    def __init__(self, maxEpochs: int = 100, seed: int = 42, partitions: int = 0, splitCol: str = "split"):
         super().__init__()
-        self._set(maxEpochs=maxEpochs, seed=seed, rowsPerPartition=rowsPerPartition, splitCol=splitCol)
+        self._set(maxEpochs=maxEpochs, seed=seed, partitions=partitions, splitCol=splitCol)
 
     def _fit(self, dataset: DataFrame) -> "ChurnNetModel":
         rows = dataset.select(
@@ -100,7 +100,7 @@ class ChurnNetClassifier(Estimator, _NetParams, MLWritable, MLReadable):
         if not weights or weights[0].pos_weight is None:
             raise ValueError("the training rows have no positive label")
         config = TrainConfig(max_epochs=self.getOrDefault("maxEpochs"), seed=self.getOrDefault("seed"),
-                             rows_per_partition=self.getOrDefault("rowsPerPartition"))
+                             partitions=self.getOrDefault("partitions") or None)
         fit = training.fit_classifier(train, val, float(weights[0].pos_weight), config)
         model = self._copyValues(ChurnNetModel(fit.state))
         model.history = fit.history

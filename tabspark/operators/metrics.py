@@ -2,7 +2,7 @@
 
 Everything is an aggregation: confusion counts and losses are sums, and the exact ROC AUC
 is a rank statistic computed from ``(score, positives, negatives)`` triples with the
-bucketed running sum of ``tabspark.operators.ranking`` instead of a sort in one task.
+running sums over ranges of ``tabspark.operators.ranking`` instead of a sort in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.numeric import sigmoid, softplus
-from tabspark.operators.ranking import cumulative_below
+from tabspark.operators.ranking import running_sums
 
 # Resolution of the approximate AUC: bins of width 1/_ASINH_BINS in asinh(score).
 _ASINH_BINS = 4000
@@ -74,6 +74,17 @@ def weighted_log_loss(
     )
 
 
+def auc_from_sums(credit: str, positives: str, negatives: str) -> Column:
+    """Earned credit as a share of all positive-negative pairs; null when a class is absent."""
+    p, n = F.col(positives), F.col(negatives)
+    return F.when((p > 0) & (n > 0), F.col(credit) / (p.cast("double") * n))
+
+
+def pair_credit(positives: str = "_pos", negatives: str = "_neg") -> Column:
+    """What the positives of one score earn: each pair with a lower negative 1, with an equal one a half."""
+    return F.sum(F.col(positives) * (F.col(f"{negatives}_before") + F.col(negatives) / F.lit(2.0)))
+
+
 def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:
     """Per group: positives, negatives and the exact ROC AUC, ties counting half.
 
@@ -81,22 +92,58 @@ def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: s
     is absent. Rows sharing a score collapse to one triple before the ranking.
     """
     groups = list(groups)
-    triples = df.groupBy(*groups, score).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+    ranked = running_sums(score_triples(df, groups, label, score), groups, score, ["_neg"])
+    sums = ranked.groupBy(*groups).agg(
+        F.sum("_pos").cast("long").alias("positives"), F.sum("_neg").cast("long").alias("negatives"), pair_credit().alias("_credit")
     )
-    ranked = cumulative_below(triples, groups, score, ["_neg"])
-    credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
-    agg = ranked.groupBy(*groups).agg(
+    return sums.select(*groups, "positives", "negatives", auc_from_sums("_credit", "positives", "negatives").alias("auc"))
+
+
+def pr_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:
+    """Per group: rows, positives and the average precision.
+
+    That is the mean, over the positive rows, of the precision among all rows scored at least as
+    high; equal scores enter together. Null without positives.
+    """
+    groups = list(groups)
+    ranked = running_sums(score_triples(df, groups, label, score), groups, score, ["_pos", "_neg"], descending=True)
+    hits = F.col("_pos_before") + F.col("_pos")
+    precision = hits / (hits + F.col("_neg_before") + F.col("_neg"))
+    return ranked.groupBy(*groups).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).cast("long").alias("rows"),
         F.sum("_pos").cast("long").alias("positives"),
-        F.sum("_neg").cast("long").alias("negatives"),
-        F.sum(credit).alias("_credit"),
+        F.try_divide(F.sum(F.when(F.col("_pos") > 0, F.col("_pos") * precision).otherwise(0.0)), F.sum("_pos")).alias("pr_auc"),
     )
-    return agg.select(
-        *groups,
-        "positives",
-        "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_credit") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
+
+
+def best_threshold(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:
+    """Per group: the score that, as the lowest predicted positive, gives the best F1, and that F1.
+
+    All distinct scores are tried through running counts; of equally good ones the greatest wins.
+    """
+    groups = list(groups)
+    ranked = running_sums(score_triples(df, groups, label, score), groups, score, ["_pos", "_neg"], descending=True)
+    hits, false_alarms = F.col("_pos_before") + F.col("_pos"), F.col("_neg_before") + F.col("_neg")
+    f1 = f1_from_counts(hits, false_alarms, F.col("_pos_total") - hits)
+    best = ranked.groupBy(*groups).agg(F.max(F.struct(f1.alias("f1"), F.col(score).alias("threshold"))).alias("_best"))
+    return best.select(*groups, "_best.threshold", "_best.f1")
+
+
+def auc_without(df: DataFrame, groups: Sequence[str], left_out: str, label: str = "label", score: str = "logit") -> DataFrame:
+    """Per group: rows, rows flagged ``left_out``, and the ROC AUC with and without these, from one ranking."""
+    groups, out, y = list(groups), F.col(left_out), F.col(label)
+    triples = df.groupBy(*groups, score).agg(
+        F.count("*").alias("_rows"), F.count_if(out).alias("_out"),
+        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"),
+        F.count_if(~out & (y == 1)).alias("_pos_kept"), F.count_if(~out & (y == 0)).alias("_neg_kept"),
+    )
+    sums = running_sums(triples, groups, score, ["_neg", "_neg_kept"]).groupBy(*groups).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("_rows", "_out", "_pos", "_neg", "_pos_kept", "_neg_kept")],
+        pair_credit().alias("_credit"), pair_credit("_pos_kept", "_neg_kept").alias("_credit_kept"),
+    )
+    return sums.select(
+        *groups, F.col("_rows").alias("rows"), F.col("_out").alias("left_out"),
+        auc_from_sums("_credit", "_pos", "_neg").alias("auc"), auc_from_sums("_credit_kept", "_pos_kept", "_neg_kept").alias("auc_kept"),
     )
 
 
@@ -241,14 +288,9 @@ def evaluate(
         F.sum(w * F.col("_pos_loss") + F.col("_neg_loss")).alias("_loss_sum"),
         F.count_if(w.isNull()).alias("_no_weight"),
     )
-    ranked = cumulative_below(triples, groups, score, ["_neg"])
-    credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
-    auc_value = F.when(
-        (F.col("_p") > 0) & (F.col("_n") > 0), F.col("_credit") / (F.col("_p").cast("double") * F.col("_n"))
-    )
-    auc = ranked.groupBy(*groups).agg(
-        F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"), F.sum(credit).alias("_credit")
-    ).select(*groups, auc_value.alias("auc"))
+    ranked = running_sums(triples, groups, score, ["_neg"])
+    auc = ranked.groupBy(*groups).agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"), pair_credit().alias("_credit"))
+    auc = auc.select(*groups, auc_from_sums("_credit", "_p", "_n").alias("auc"))
     if groups:
         combined = sums.join(auc, groups, "left")
     else:

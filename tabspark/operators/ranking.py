@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabspark.session import work_dir
+from tabspark.sources.tables import write_table
+
 DEFAULT_BUCKET_BITS = 8
 _SKETCH_ACCURACY = 10000
 
@@ -144,3 +147,45 @@ def exact_quantiles_from_freq(
     # Infinite neighbours are weighted one by one: their difference would not be a number.
     between = F.when(F.abs(low) == F.lit(float("inf")), (1 - part) * low + part * high).otherwise(low + part * (high - low))
     return result.select(group_col, "p", F.when((low == high) | (part == 0), low).otherwise(between).alias("quantile"))
+
+
+def in_ranges(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` written in ranges of ``order``, numbered in that order by the column ``_range``.
+
+    Spark samples the cuts and picks the number of ranges by the size of the data, so no range is
+    large unless a single value of ``order`` is. The table is written so that later steps see the same cuts.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return write_table(ranged, work_dir(df.sparkSession, "ranges"))
+
+
+def running_sums(
+    df: DataFrame, group_cols: Sequence[str], order_col: str, weight_cols: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Add ``<w>_before``, the sum of ``w`` over rows of the same group that come earlier, and ``<w>_total``.
+
+    ``df`` holds one row per (group, order value). All groups are cut into ranges together, so neither
+    many rows in one group nor many groups make a task large; only one row per range and group is
+    summed up along a group.
+    """
+    groups = list(group_cols)
+    order = F.desc(order_col) if descending else F.asc(order_col)
+    ranged = in_ranges(df, *[F.asc(g) for g in groups], order)
+    parts = ranged.groupBy("_range", *groups).agg(*[F.sum(w).alias(f"_{w}") for w in weight_cols])
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *[F.col(c).alias(f"_of_{c}") for c in ("_range", *groups)],
+        *[F.coalesce(F.sum(f"_{w}").over(earlier), F.lit(0)).alias(f"_{w}_offset") for w in weight_cols],
+        *[F.sum(f"_{w}").over(whole).alias(f"{w}_total") for w in weight_cols],
+    )
+    inside = Window.partitionBy("_range", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns({f"_{w}_local": F.coalesce(F.sum(w).over(inside), F.lit(0)) for w in weight_cols})
+    same = F.lit(True)
+    for c in ("_range", *groups):
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return local.join(offsets, same).select(
+        *df.columns,
+        *[(F.col(f"_{w}_offset") + F.col(f"_{w}_local")).alias(f"{w}_before") for w in weight_cols],
+        *[f"{w}_total" for w in weight_cols],
+    )

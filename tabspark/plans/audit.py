@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabspark.functions.text import is_blank, parse_number
-from tabspark.operators import cleaning, profiling, quality
+from tabspark.operators import cleaning, profiling, quality, rules
 from tabspark.session import output_path
 from tabspark.sources.tables import read_csv, read_table, table_path, write_table
 from tabspark.spec import SUBSCRIBER_SCHEMA
@@ -139,14 +139,12 @@ def dependent_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = quality.active_rules(read_table(spark, data_dir, "consistency_rules"))
-    return quality.table_rule_violations(subscribers(spark, data_dir), rules)
+    return rules.table_rule_violations(subscribers(spark, data_dir), read_table(spark, data_dir, "consistency_rules"))
 
 
 def rule_violation_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows breaking an active rule, written to a quarantine table for follow-up."""
-    rules = quality.active_rules(read_table(spark, data_dir, "consistency_rules"))
-    rows = quality.rule_violation_rows(subscribers(spark, data_dir), SPEC.key, rules)
+    rows = rules.rule_violation_rows(subscribers(spark, data_dir), SPEC.key, read_table(spark, data_dir, "consistency_rules"))
     return write_table(rows, output_path(spark, out_dir, "quarantine", "rule_violations"))
 
 

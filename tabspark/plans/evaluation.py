@@ -7,8 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.functions.numeric import sigmoid
+from tabspark.functions.text import nan_to_null, strip
 from tabspark.operators import metrics
+from tabspark.operators.changefeed import flag_known_keys
 from tabspark.sources.tables import read_table
+from tabspark.spec import PLACEHOLDER_ID, SUBSCRIBERS as SPEC
 
 GROUPS = ["run_name", "split"]
 
@@ -76,6 +80,55 @@ def evaluate_split(spark: SparkSession, data_dir: str, run_name: str = "mlp_h128
     )
 
 
+def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the precision-recall curve per run and split."""
+    return metrics.pr_auc(_valid(spark, data_dir), GROUPS)
+
+
+def tune_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold with the best validation F1 of each run, and what it brings on test scores against 0."""
+    valid = _valid(spark, data_dir)
+    best = metrics.best_threshold(valid.where("split = 'val'"), ["run_name"]).withColumnRenamed("f1", "val_f1")
+    test = metrics.score_triples(valid.where("split = 'test'"), ["run_name"]).join(best.select("run_name", "threshold"), "run_name")
+
+    def f1(threshold):
+        hit, positive, negative = F.col("logit") >= threshold, F.col("_pos"), F.col("_neg")
+        total = lambda condition, n: F.sum(F.when(condition, n).otherwise(0))
+        return metrics.f1_from_counts(total(hit, positive), total(hit, negative), total(~hit, positive))
+
+    tested = test.groupBy("run_name").agg(f1(F.col("threshold")).alias("test_f1"), f1(F.lit(0.0)).alias("test_f1_default"))
+    return best.join(tested, "run_name", "left").select("run_name", "threshold", "val_f1", "test_f1", "test_f1_default")
+
+
+def leakage_free_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUC of each run with and without the customers that it was trained on."""
+    test = _valid(spark, data_dir).where("split = 'test'")
+    trained = _scores(spark, data_dir).where("split = 'train'").select("run_name", "customerID").distinct()
+    flagged = flag_known_keys(test, trained, ["run_name", "customerID"], "leaked")
+    return metrics.auc_without(flagged, ["run_name"], "leaked").select(
+        "run_name", F.col("rows").alias("test_rows"), F.col("left_out").alias("leaked_rows"), "auc", F.col("auc_kept").alias("auc_unseen"))
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue from present subscribers that the best run expects to be lost, per contract type."""
+    auc = metrics.roc_auc(_valid(spark, data_dir).where("split = 'val'"), ["run_name"]).where("auc is not null")
+    best = auc.agg(F.min_by("run_name", F.struct(-F.col("auc"), F.col("run_name"))))  # one row, null without a run
+    scores = _scores(spark, data_dir).where(F.col("logit").isNotNull() & (F.col("run_name") == best.scalar()))
+    latest = scores.groupBy(SPEC.key).agg(F.max_by("logit", F.struct("scored_at", "score_id")).alias("logit"))
+
+    present = read_table(spark, data_dir, "subscriber_records").where(strip(SPEC.target) == "No").distinct()
+    present = present.select(SPEC.key, strip(SPEC.group_for_rate).alias("Contract"), F.coalesce(nan_to_null(SPEC.charges), F.lit(0.0)).alias("charges"))
+    nobody = F.col(SPEC.key) == PLACEHOLDER_ID
+    scored = present.where(~nobody).join(latest, SPEC.key, "left").unionByName(present.where(nobody).withColumn("logit", F.lit(None).cast("double")))
+    has_score = F.col("logit").isNotNull()
+    lost = F.when(has_score, F.col("charges") * sigmoid("logit"))
+    return scored.groupBy("Contract").agg(
+        F.count("*").alias("subscribers"), F.count("logit").alias("scored"), F.count_if(F.col("logit") >= 0).alias("likely_churners"),
+        F.coalesce(F.sum(F.when(has_score, F.col("charges"))), F.lit(0.0)).alias("revenue"), F.coalesce(F.sum(lost), F.lit(0.0)).alias("revenue_at_risk"),
+    ).withColumn("run_name", best.scalar()).where("run_name is not null").select(
+        "Contract", "run_name", "subscribers", "scored", "likely_churners", "revenue", "revenue_at_risk")
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, split and probability decile: rows, mean predicted probability, observed churn rate."""
     return metrics.calibration_bins(_valid(spark, data_dir), GROUPS, 10)

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the evaluation jobs return."""
 
+from tabspark.functions.text import WHITESPACE
+
 VALID = "(SELECT * FROM model_scores WHERE label IS NOT NULL AND logit IS NOT NULL)"
 
 TRAIN_WEIGHTS = f"""
@@ -96,3 +98,61 @@ FROM (SELECT *, CAST(least(floor(p * 10), 9) AS INTEGER) AS bin
             FROM {VALID}))
 GROUP BY run_name, split, bin
 """
+
+PR_AUC_SQL = """
+WITH scores AS (SELECT run_name, split, logit, count(*) FILTER (WHERE label = 1) AS pos, count(*) AS n
+                FROM model_scores WHERE label IS NOT NULL AND logit IS NOT NULL GROUP BY ALL),
+above AS (SELECT *, sum(pos) OVER w / sum(n) OVER w AS precision FROM scores
+          WINDOW w AS (PARTITION BY run_name, split ORDER BY logit DESC))
+SELECT run_name, split, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(pos) AS BIGINT) AS positives,
+       CASE WHEN sum(pos) > 0 THEN sum(pos * precision) / sum(pos) END AS pr_auc
+FROM above GROUP BY ALL
+"""
+
+TUNE_DECISION_THRESHOLD_SQL = """
+WITH valid AS (SELECT * FROM model_scores WHERE label IS NOT NULL AND logit IS NOT NULL),
+val AS (SELECT run_name, logit, count(*) FILTER (WHERE label = 1) AS pos, count(*) AS n FROM valid WHERE split = 'val' GROUP BY ALL),
+tried AS (SELECT run_name, logit, 2 * sum(pos) OVER (PARTITION BY run_name ORDER BY logit DESC)
+                 / (sum(n) OVER (PARTITION BY run_name ORDER BY logit DESC) + sum(pos) OVER (PARTITION BY run_name)) AS f1 FROM val),
+best AS (SELECT DISTINCT ON (run_name) run_name, logit AS threshold, f1 AS val_f1 FROM tried ORDER BY run_name, f1 DESC, logit DESC),
+tested AS (
+  SELECT run_name,
+    coalesce(2.0 * count(*) FILTER (WHERE label = 1 AND logit >= threshold)
+             / nullif(count(*) FILTER (WHERE label = 1) + count(*) FILTER (WHERE logit >= threshold), 0), 0.0) AS test_f1,
+    coalesce(2.0 * count(*) FILTER (WHERE label = 1 AND logit >= 0)
+             / nullif(count(*) FILTER (WHERE label = 1) + count(*) FILTER (WHERE logit >= 0), 0), 0.0) AS test_f1_default
+  FROM valid JOIN best USING (run_name) WHERE split = 'test' GROUP BY run_name)
+SELECT run_name, threshold, val_f1, test_f1, test_f1_default FROM best LEFT JOIN tested USING (run_name)
+"""
+
+_PAIRS = "sum(pos * (below + neg / 2.0)) / nullif(sum(pos) * sum(neg), 0)"
+
+LEAKAGE_FREE_AUC_SQL = f"""
+WITH test AS (
+  SELECT *, EXISTS (SELECT 1 FROM model_scores t WHERE t.split = 'train' AND t.run_name = s.run_name AND t.customerID = s.customerID) AS leaked
+  FROM model_scores s WHERE split = 'test' AND label IS NOT NULL AND logit IS NOT NULL),
+both_sets AS (SELECT run_name, logit, label, false AS unseen FROM test UNION ALL SELECT run_name, logit, label, true FROM test WHERE NOT leaked),
+scores AS (SELECT run_name, unseen, logit, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM both_sets GROUP BY ALL),
+ranked AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, unseen ORDER BY logit) - neg AS below FROM scores),
+auc AS (SELECT run_name, unseen, {_PAIRS} AS auc FROM ranked GROUP BY ALL)
+SELECT run_name, count(*) AS test_rows, count(*) FILTER (WHERE leaked) AS leaked_rows,
+       (SELECT auc FROM auc WHERE auc.run_name = test.run_name AND NOT unseen) AS auc,
+       (SELECT auc FROM auc WHERE auc.run_name = test.run_name AND unseen) AS auc_unseen
+FROM test GROUP BY run_name
+"""
+
+REVENUE_AT_RISK_SQL = f"""
+WITH scores AS (SELECT run_name, logit, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+                FROM model_scores WHERE split = 'val' AND label IS NOT NULL AND logit IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, sum(neg) OVER (PARTITION BY run_name ORDER BY logit) - neg AS below FROM scores),
+best AS (SELECT run_name FROM (SELECT run_name, {_PAIRS} AS auc FROM ranked GROUP BY ALL) WHERE auc IS NOT NULL ORDER BY auc DESC, run_name LIMIT 1),
+latest AS (SELECT DISTINCT ON (customerID) customerID, logit FROM model_scores WHERE run_name = (FROM best) AND logit IS NOT NULL
+           ORDER BY customerID, scored_at DESC, score_id DESC),
+present AS (SELECT DISTINCT * FROM subscriber_records WHERE trim(Churn, '{WHITESPACE}') = 'No'),
+priced AS (SELECT trim(Contract, '{WHITESPACE}') AS Contract, logit, CASE WHEN isnan(MonthlyCharges) THEN 0 ELSE coalesce(MonthlyCharges, 0) END AS charges
+           FROM present LEFT JOIN latest ON present.customerID = latest.customerID AND present.customerID <> 'CU-UNASSIGNED')
+SELECT Contract, (FROM best) AS run_name, count(*) AS subscribers, count(logit) AS scored, count(*) FILTER (WHERE logit >= 0) AS likely_churners,
+       coalesce(sum(charges) FILTER (WHERE logit IS NOT NULL), 0) AS revenue,
+       coalesce(sum(charges / (1 + exp(-logit))) FILTER (WHERE logit IS NOT NULL), 0) AS revenue_at_risk
+FROM priced WHERE (FROM best) IS NOT NULL GROUP BY Contract
+"""

@@ -78,6 +78,14 @@ MODEL_SCORES_SCHEMA = T.StructType(
     ]
 )
 
+SCORING_OUTCOMES_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), False),
+        T.StructField("observed_at", T.TimestampType(), False),
+        T.StructField("Churn", T.StringType(), True),
+    ]
+)
+
 CONSISTENCY_RULES_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", T.LongType(), False),
@@ -95,12 +103,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "account_updates": ACCOUNT_UPDATE_SCHEMA,
     "scoring_batch": SCORING_BATCH_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
+    "scoring_outcomes": SCORING_OUTCOMES_SCHEMA,
     "consistency_rules": CONSISTENCY_RULES_SCHEMA,
 }
 
 # Shared 0/1 mapping of the two-valued text columns (one table for all of them).
 BINARY_MAP = {"Yes": 1, "No": 0, "Male": 1, "Female": 0}
 
+# Customer id of records that belong to nobody in particular.
+PLACEHOLDER_ID = "CU-UNASSIGNED"
+
 # Outcome mapping of the churn column.
 TARGET_MAP = {"Yes": 1, "No": 0}
 

@@ -11,6 +11,9 @@ CASES = {
     "latest_snapshot_as_of": changes_sql.LATEST_SNAPSHOT_AS_OF_SQL,
     "late_arrivals_by_day": changes_sql.LATE_ARRIVALS_BY_DAY_SQL,
     "upsert_account_updates": changes_sql.UPSERT_ACCOUNT_UPDATES_SQL,
+    "subscriber_history": changes_sql.SUBSCRIBER_HISTORY_SQL,
+    "churn_training_snapshots": changes_sql.CHURN_TRAINING_SNAPSHOTS_SQL,
+    "screen_account_updates": changes_sql.SCREEN_ACCOUNT_UPDATES_SQL,
 }
 
 
@@ -44,3 +47,34 @@ def test_merge_does_not_depend_on_hot_keys(spark, data_root):
     split = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES)
     plain = changefeed.merge_changes(target, feed, "customerID", ATTRIBUTE_NAMES, hot_divisor=1)
     assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_versions_across_ranges(spark):
+    """One key in many ranges, deletes, several changes at one time, and redelivered copies."""
+    rows = [("k", f"2026-01-{d:02d} 00:00:00", 10 * d + i, "delete" if d % 7 == 0 else "upsert", f"v{d}") for d in range(1, 29) for i in (0, 1)]
+    rows += [("other", "2026-01-05 00:00:00", 999, "upsert", "x")] + rows[:9]
+    feed = spark.createDataFrame(rows, "id string, at string, update_id long, change_type string, value string").selectExpr("id", "timestamp(at) changed_at", "update_id", "change_type", "value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = changefeed.histories(feed.repartition(6), "id", ["value"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    days = {r.value: (r.update_id, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got if r.id == "k"}
+    assert days == {f"v{d}": (10 * d + 1, d, d + 1) for d in range(1, 28) if d % 7}
+    assert [(r.value, r.valid_to) for r in got if r.id == "other"] == [("x", None)]
+
+
+def test_rows_without_a_key_survive_the_merge(spark):
+    target = spark.createDataFrame([("hot", "a")] * 50 + [(None, "b"), (None, "b"), ("cold", "c")], "id string, value string")
+    feed = spark.createDataFrame([("hot", 1, "upsert", "new"), (None, 2, "delete", None)], "id string, update_id long, change_type string, value string").selectExpr("*", "current_timestamp() changed_at")
+    got = sorted((r.id or "", r.value) for r in changefeed.merge_changes(target, feed, "id", ["value"], hot_divisor=3).collect())
+    assert got == [("", "b"), ("", "b"), ("cold", "c"), ("hot", "new")]
+
+
+def test_screening_writes_both_tables(spark, data_root, tmp_path):
+    data_dir, out = str(data_root / "odd"), str(tmp_path / "screened")
+    told = changes.screen_account_updates(spark, data_dir, out)
+    written = spark.read.parquet(f"{out}/*")
+    assert {"MonthlyCharges", "source_file", "reasons"} <= set(written.columns)
+    assert told.where("accepted").count() == written.where("size(reasons) = 0").count() > 0
+    assert told.where("not accepted").count() == written.where("size(reasons) > 0").count() > 0

@@ -32,7 +32,7 @@ def test_pipeline_of_encoder_and_network(spark, tmp_path):
         y = int(rng.random() < 0.3)
         rows.append((i, float(rng.normal() + 1.2 * y), "a" if (y and rng.random() < 0.7) else "b", y, "train" if i < 350 else "val"))
     df = spark.createDataFrame(rows, "id int, x double, c string, label int, split string")
-    pipeline = Pipeline(stages=[FeatureEncoder(["x"], [], ["c"]), ChurnNetClassifier(maxEpochs=3, rowsPerPartition=200)])
+    pipeline = Pipeline(stages=[FeatureEncoder(["x"], [], ["c"]), ChurnNetClassifier(maxEpochs=3, partitions=3)])
     model = pipeline.fit(df)
     scored = model.transform(df)
     assert {"logit", "probability", "prediction"} <= set(scored.columns)

@@ -18,6 +18,10 @@ CASES = {
     "evaluate_model_runs": evaluation_sql.EVALUATE_MODEL_RUNS_SQL,
     "evaluate_split": evaluation_sql.EVALUATE_SPLIT_SQL,
     "score_calibration": evaluation_sql.SCORE_CALIBRATION_SQL,
+    "pr_auc": evaluation_sql.PR_AUC_SQL,
+    "tune_decision_threshold": evaluation_sql.TUNE_DECISION_THRESHOLD_SQL,
+    "leakage_free_auc": evaluation_sql.LEAKAGE_FREE_AUC_SQL,
+    "revenue_at_risk": evaluation_sql.REVENUE_AT_RISK_SQL,
 }
 
 
@@ -69,3 +73,23 @@ def test_extreme_logit_loss_is_finite(spark):
     assert loss == pytest.approx(1000.0)
     probs = metrics.predict_label(spark.createDataFrame([(1000.0,), (-1000.0,), (None,)], "logit double")).collect()
     assert [(r.probability, r.prediction) for r in probs] == [(1.0, 1), (0.0, 0), (None, None)]
+
+
+SCORES = [(0, 0.1), (0, 0.2), (0, 0.4), (0, 0.5), (1, 0.35), (1, 0.5), (1, 0.8)]
+
+
+def test_ranked_measures_by_hand(spark):
+    rows = [("a", *r) for r in SCORES] + [("only", 0, 1.0), ("two", 1, 2.0), ("two", 1, 3.0)]
+    df = spark.createDataFrame(rows, "run string, label int, logit double").repartition(4)
+    pr = {r.run: (r.rows, r.positives, r.pr_auc) for r in metrics.pr_auc(df, ["run"]).collect()}
+    assert pr["a"] == (7, 3, pytest.approx(0.755556, abs=1e-6)) and pr["only"] == (1, 0, None) and pr["two"] == (2, 2, 1.0)
+    roc = {r.run: r.auc for r in metrics.roc_auc(df, ["run"]).collect()}
+    assert roc == {"a": pytest.approx(0.791667, abs=1e-6), "only": None, "two": None}
+    best = {r.run: (r.threshold, r.f1) for r in metrics.best_threshold(df, ["run"]).collect()}
+    assert best == {"a": (0.35, 0.75), "only": (1.0, 0.0), "two": (2.0, 1.0)}
+
+
+def test_left_out_rows_by_hand(spark):
+    df = spark.createDataFrame([("a", y, z, z in (0.2, 0.8)) for y, z in SCORES], "run string, label int, logit double, seen boolean")
+    row = metrics.auc_without(df, ["run"], "seen").first()
+    assert (row["rows"], row.left_out) == (7, 2) and row.auc == pytest.approx(9.5 / 12) and row.auc_kept == pytest.approx(3.5 / 6)
