@@ -9,6 +9,7 @@ bounded sample; documents are read whole.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,14 +101,24 @@ class ByteTagger:
 
 
 def train(docs: DataFrame) -> ByteTagger | None:
-    """Learns from documents with ``text`` and ``lang``; None if there are none."""
+    """Learns from documents with ``text`` and ``lang``; None if there are none.
+
+    The sample is bounded, so one task learns from all of it; the driver only passes it on.
+    """
     drawn = labelled.sample(docs.where("text is not null and lang is not null"), "lang", SAMPLE_DOCS, SAMPLE_CHARS)
     if not len(drawn):
         return None
-    labels = drawn["label"].to_pylist()
-    tagger = ByteTagger(sorted(set(labels)))
-    tagger.fit(drawn["text"].to_pylist(), labels)
-    return tagger
+    spark = docs.sparkSession
+    sent = spark.sparkContext.broadcast((drawn["text"].to_pylist(), drawn["label"].to_pylist()))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = sent.value
+        for _ in batches:
+            tagger = ByteTagger(sorted(set(labels)))
+            tagger.fit(texts, labels)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tagger)])], names=["tagger"])
+
+    return pickle.loads(spark.range(0, 1, 1, 1).mapInArrow(learn, "tagger binary").first().tagger)
 
 
 def identify(docs: DataFrame, tagger: ByteTagger | None, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:

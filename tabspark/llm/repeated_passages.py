@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabspark.llm.text_arrays import Spans, mix, slices
+from tabspark.llm.text_arrays import Spans, few_rows, mix, slices
 from tabspark.llm.token_alignment import expand
 
 #: Bytes of a repeated string, and of its core.
@@ -30,7 +30,9 @@ LENGTH, CORE = 100, 32
 #: Kinds of stretches around one core that are sorted in one task; strings of more common cores are grouped one by one.
 CROWD = 20_000
 #: Stretches that are sorted together, if their cores have no more.
-BLOCK = 20_000
+BLOCK = 4_000
+#: Bytes whose cores are searched together, if no text is longer.
+SLICE_CHARS = 250_000
 #: Digests of sent stretches that a task remembers (a power of two).
 SENT = 1 << 18
 
@@ -66,10 +68,10 @@ def stretches(flat: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
 def send_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each stretch of the texts (``doc, text``), but for later ones that this task sent before."""
     digests, owners = np.zeros(SENT, np.uint64), np.zeros(SENT, np.int64)
-    for batch in batches:
+    for batch in few_rows(batches):
         rows = sorted(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         texts = [t.encode() for _, t in rows]
-        for lo, hi in slices(texts):
+        for lo, hi in slices(texts, SLICE_CHARS):
             ids, begins = np.array([d for d, _ in rows[lo:hi]]), np.concatenate([[0], np.cumsum([len(t) for t in texts[lo:hi]])])
             key, digest, start, n, lead = stretches(np.frombuffer(b"".join(texts[lo:hi]), np.uint8), begins)
             owner = np.searchsorted(begins, start, "right") - 1
@@ -195,7 +197,7 @@ def sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed stretches of each text."""
-    for batch in batches:
+    for batch in few_rows(batches):
         for doc, text, listed in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "listed"))):
             data = text.encode()
             rows = [(s["key"], doc, s["start"], s["lead"], s["crowded"], data[s["start"]: s["start"] + s["n"] + LENGTH - 1]) for s in listed]
@@ -209,7 +211,7 @@ _CUT_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.bin
 
 def split_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every single string of the stretches, by two hashes."""
-    for batch in batches:
+    for batch in few_rows(batches):
         text = batch.column("part").to_pylist()
         size = np.array([len(t) for t in text], np.int64)
         n = size - LENGTH + 1
@@ -223,7 +225,7 @@ def split_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def remove_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What stays of each text when only the listed strings are new."""
-    for batch in batches:
+    for batch in few_rows(batches):
         out = []
         listed = batch.column("listed")
         upto = np.concatenate([[0], np.cumsum(listed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])

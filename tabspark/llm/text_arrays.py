@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 #: Characters that are worked on together; one longer text is taken whole.
 SLICE_CHARS = 1_000_000
@@ -27,6 +28,13 @@ def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, in
         yield first, len(texts)
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Record batches of whole texts in smaller ones, so that fewer texts are held as Python objects."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every bit of the input reaches every bit of the output."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
