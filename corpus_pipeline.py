@@ -26,7 +26,7 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Written once, so that every later read sees the same numbers.
     """
     rows, path = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), work_dir(spark, "numbered-documents")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
