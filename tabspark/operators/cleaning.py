@@ -115,8 +115,8 @@ def clean_table(df: DataFrame, spec: TableSpec, keep_id: bool = False) -> DataFr
     return out if keep_id else out.drop(spec.key)
 
 
-def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows of ``df`` where ``condition`` holds, with ``df``'s columns computed once.
+def keep_rows(df: DataFrame, condition: Column, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, with their ``columns`` (all by default) computed once.
 
     Catalyst pushes a filter beneath the projection that computes its columns and inlines
     the projected expressions into the predicate, so costly cleaning expressions (Unicode
@@ -124,7 +124,7 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     Emitting each kept row through ``inline`` (no row when the condition fails) leaves a
     single projection that computes them.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
+    row = F.struct(*[F.col(c) for c in columns or df.columns])
     return df.select(F.inline(F.when(condition, F.array(row))))
 
 

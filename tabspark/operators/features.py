@@ -90,21 +90,25 @@ def fit_vocabularies(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, tupl
     return [(c, tuple(sorted(by_feature[c]))) for c in cols]
 
 
-def fit_encoder(df: DataFrame, spec: TableSpec) -> EncoderState:
-    """Fit on a cleaned table of eligible rows: number statistics and vocabularies."""
+def fit_encoder(df: DataFrame, spec: TableSpec, categories: DataFrame | None = None) -> EncoderState:
+    """Fit on a cleaned table of eligible rows: number statistics and vocabularies.
+
+    ``categories`` holds the same rows with their categorical columns, where ``df`` has only the numbers.
+    """
     stats = fit_standardizer(df, spec.numeric)
-    vocab = fit_vocabularies(df, spec.categorical)
+    vocab = fit_vocabularies(df if categories is None else categories, spec.categorical)
     return EncoderState(tuple((c, m, s) for c, m, s, _ in stats), tuple(spec.binary), tuple(vocab))
 
 
 def feature_vector(state: EncoderState) -> Column:
     """The float feature array of a cleaned row; null when a number or binary is null.
 
-    Every element is produced as a float (one-hot slots as float literals), so no cast of
-    the whole array is generated on top of ~100 element expressions.
+    A category is looked up once in its column's vocabulary, and its block is put together from
+    runs of zeros around a one, so the expression does not grow with the number of categories.
     """
     one, zero = F.lit(1.0).cast("float"), F.lit(0.0).cast("float")
     parts: list[Column] = []
+    blocks: list[Column] = []
     required = F.lit(True)
     for name, mean, scale in state.numeric:
         parts.append(((F.col(name) - F.lit(mean)) / F.lit(scale)).cast("float"))
@@ -114,8 +118,11 @@ def feature_vector(state: EncoderState) -> Column:
         required = required & F.col(name).isNotNull()
     for name, vocabulary in state.onehot:
         value = F.coalesce(F.col(name), F.lit(MISSING_CATEGORY))
-        parts.extend(F.when(value == F.lit(v), one).otherwise(zero) for v in vocabulary)
-    return F.when(required, F.array(*parts))
+        place = F.array_position(F.lit(list(vocabulary)), value).cast("int")  # from 1; 0 for an unseen category
+        blocks += [
+            F.array_repeat(zero, F.greatest(place - 1, F.lit(0))), F.array_repeat(one, F.least(place, F.lit(1))),
+            F.array_repeat(zero, F.lit(len(vocabulary)) - place)]
+    return F.when(required, F.concat(F.array(*parts).cast("array<float>"), *blocks))
 
 
 def encode(df: DataFrame, state: EncoderState, out: str = "features") -> DataFrame:

@@ -198,6 +198,14 @@ def f1_from_counts(tp: Column, fp: Column, fn: Column) -> Column:
     return _ratio(2 * tp, 2 * tp + fp + fn)
 
 
+def binary_quality(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:
+    """Per group: F1, precision and recall of the positive class, and accuracy; 0 when undefined."""
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return confusion_counts(df, groups, label, score).select(
+        *groups, f1_from_counts(tp, fp, fn).alias("f1"), _ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
+        _ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"))
+
+
 def f1_score(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:
     counts = confusion_counts(df, groups, label, score)
     return counts.select(*groups, "tp", "fp", "fn", f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))

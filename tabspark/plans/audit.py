@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabspark.functions.text import is_blank, parse_number
-from tabspark.operators import cleaning, profiling, quality, rules
+from tabspark.functions.text import is_blank, parse_number, strip
+from tabspark.operators import cleaning, profiling, quality, rules, survival
 from tabspark.session import output_path
 from tabspark.sources.tables import read_csv, read_table, table_path, write_table
 from tabspark.spec import SUBSCRIBER_SCHEMA
@@ -264,3 +264,10 @@ def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For subscriber ids with several versions, the columns whose values differ between them."""
     return quality.version_differences(normalized(spark, data_dir), SPEC.key)
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract type, the estimated share of subscribers still there after each month of tenure."""
+    rows = read_table(spark, data_dir, "subscriber_records").where(F.col(SPEC.tenure) >= 0)
+    known = cleaning.encode_target(rows, SPEC.target, "_left").where("_left IS NOT NULL")
+    return survival.retention(known.withColumn(SPEC.group_for_rate, strip(F.col(SPEC.group_for_rate))), [SPEC.group_for_rate], SPEC.tenure, F.col("_left") == 1)

@@ -344,3 +344,13 @@ d AS (SELECT customerID, column_name, count(*) AS distinct_values FROM (SELECT D
 SELECT d.customerID, d.column_name, CAST(k.versions AS BIGINT) AS versions, CAST(d.distinct_values AS BIGINT) AS distinct_values
 FROM d JOIN k USING (customerID) WHERE d.distinct_values > 1
 """
+
+RETENTION_CURVE_SQL = f"""
+WITH counts AS (
+  SELECT {strip_sql('Contract')} AS Contract, tenure, count(*) AS n, count(*) FILTER (WHERE {strip_sql('Churn')} = 'Yes') AS churned
+  FROM subscriber_records WHERE {strip_sql('Churn')} IN ('Yes', 'No') AND tenure >= 0 GROUP BY ALL),
+risk AS (SELECT *, CAST(sum(n) OVER (PARTITION BY Contract ORDER BY tenure DESC) AS BIGINT) AS at_risk FROM counts)
+SELECT Contract, tenure, at_risk, churned,
+       list_product(list(1 - churned / at_risk) OVER (PARTITION BY Contract ORDER BY tenure)) AS retained
+FROM risk
+"""

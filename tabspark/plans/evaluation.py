@@ -4,14 +4,18 @@ classification report."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions.numeric import sigmoid
 from tabspark.functions.text import nan_to_null, strip
 from tabspark.operators import metrics
-from tabspark.operators.changefeed import flag_known_keys
-from tabspark.sources.tables import read_table
+from tabspark.operators.changefeed import MICROS_PER_DAY, flag_known_keys
+from tabspark.session import work_dir
+from tabspark.sources.metrics_files import export_metrics
+from tabspark.sources.tables import read_table, write_table
 from tabspark.spec import PLACEHOLDER_ID, SUBSCRIBERS as SPEC
 
 GROUPS = ["run_name", "split"]
@@ -129,6 +133,24 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         "Contract", "run_name", "subscribers", "scored", "likely_churners", "revenue", "revenue_at_risk")
 
 
+def export_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the quality of each run with test scores to the metrics file of the day it last scored on.
+
+    Without ``out_dir`` the files lie in the work folder, apart for each data folder.
+    """
+    scores, valid = _scores(spark, data_dir), _valid(spark, data_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.max("scored_at")) / MICROS_PER_DAY).cast("int"))
+    files = scores.groupBy("run_name").agg(F.concat(F.lit("metrics_"), F.date_format(day, "yyyyMMdd"), F.lit(".json")).alias("metrics_file"))
+    of = lambda split: F.max(F.when(F.col("split") == split, F.col("auc"))).alias(f"{split}_auc")
+    auc = metrics.roc_auc(valid.where("split IN ('val', 'test')"), GROUPS).groupBy("run_name").agg(of("val"), of("test"))
+    tested = metrics.binary_quality(valid.where("split = 'test'"), ["run_name"])
+    runs = files.join(auc, "run_name").join(tested, "run_name").select(
+        "run_name", "metrics_file", "val_auc", "test_auc", *[F.col(c).alias(f"test_{c}") for c in ("f1", "precision", "recall", "accuracy")])
+    runs = write_table(runs, work_dir(spark, "run_metrics"))
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return export_metrics(runs, out_dir or work_dir(spark, "metrics_files", tag, unique=False), "run_name", "metrics_file")
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, split and probability decile: rows, mean predicted probability, observed churn rate."""
     return metrics.calibration_bins(_valid(spark, data_dir), GROUPS, 10)

@@ -156,3 +156,18 @@ SELECT Contract, (FROM best) AS run_name, count(*) AS subscribers, count(logit)
        coalesce(sum(charges / (1 + exp(-logit))) FILTER (WHERE logit IS NOT NULL), 0) AS revenue_at_risk
 FROM priced WHERE (FROM best) IS NOT NULL GROUP BY Contract
 """
+
+EXPORT_RUN_METRICS_SQL = f"""
+WITH valid AS (SELECT * FROM model_scores WHERE label IS NOT NULL AND logit IS NOT NULL),
+scores AS (SELECT run_name, split, logit, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM valid GROUP BY ALL),
+ranked AS (SELECT *, sum(neg) OVER (PARTITION BY run_name, split ORDER BY logit) - neg AS below FROM scores),
+auc AS (SELECT run_name, split, {_PAIRS} AS auc FROM ranked GROUP BY ALL),
+tested AS (SELECT run_name, count(*) AS n, count(*) FILTER (WHERE label = 1) AS positive, count(*) FILTER (WHERE logit >= 0) AS predicted,
+                  count(*) FILTER (WHERE label = 1 AND logit >= 0) AS hits FROM valid WHERE split = 'test' GROUP BY run_name)
+SELECT run_name, (SELECT 'metrics_' || strftime(max(scored_at), '%Y%m%d') || '.json' FROM model_scores m WHERE m.run_name = tested.run_name) AS metrics_file,
+       (SELECT auc FROM auc WHERE auc.run_name = tested.run_name AND split = 'val') AS val_auc,
+       (SELECT auc FROM auc WHERE auc.run_name = tested.run_name AND split = 'test') AS test_auc,
+       coalesce(2.0 * hits / nullif(positive + predicted, 0), 0) AS test_f1, coalesce(hits / nullif(predicted, 0), 0) AS test_precision,
+       coalesce(hits / nullif(positive, 0), 0) AS test_recall, (n - positive - predicted + 2 * hits) / n AS test_accuracy
+FROM tested
+"""

@@ -43,6 +43,7 @@ CASES = {
     "eda_audit_report": audit_sql.EDA_AUDIT_REPORT_SQL,
     "churn_by_tenure_band": audit_sql.CHURN_BY_TENURE_BAND_SQL,
     "duplicate_version_diff": audit_sql.DUPLICATE_VERSION_DIFF_SQL,
+    "retention_curve": audit_sql.RETENTION_CURVE_SQL,
 }
 
 

@@ -22,6 +22,7 @@ CASES = {
     "tune_decision_threshold": evaluation_sql.TUNE_DECISION_THRESHOLD_SQL,
     "leakage_free_auc": evaluation_sql.LEAKAGE_FREE_AUC_SQL,
     "revenue_at_risk": evaluation_sql.REVENUE_AT_RISK_SQL,
+    "export_run_metrics": evaluation_sql.EXPORT_RUN_METRICS_SQL,
 }
 
 
