@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.components import connected_components
 from tabspark.llm.similarity_sketch import shingle_sets, sketch
 from tabspark.llm.text_arrays import mix
+from tabspark.operators.components import connected_components
 from tabspark.session import work_dir
 
 #: Documents are linked when 100 * intersection >= LIKE_PERCENT * union.

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tabspark.llm import near_duplicates
-from tabspark.llm.components import connected_components
 from tabspark.llm.similarity_sketch import sketch
+from tabspark.operators.components import connected_components
 from tests.llm.rows import SCHEMA, documents, odd_texts, sentence
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
