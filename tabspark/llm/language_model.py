@@ -6,10 +6,14 @@ the classes of the words so far and predicts the class of the next one; within i
 probability that its count gives it, so all words together, and one place for unknown ones, add up to
 one. Documents are read whole: the state is carried from window to window. Only words outside the
 frequent ones are shuffled to meet their counts.
+
+A small sample gives the classes and a first recurrent layer. From there every task goes through all its
+training documents once, and the layers so learnt are averaged by the tokens they have seen.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +31,9 @@ from tabspark.session import work_dir
 #: Frequent words that every task holds, and the classes they are sorted into.
 FREQUENT, CLASSES = 65_536, 40
 UNITS, WINDOW, LANES = 16, 32, 512
-#: Documents that the recurrent layer learns from, characters of each, and steps of learning.
+#: Documents that the classes and the first recurrent layer come from, characters of each, and steps of learning.
 SAMPLE_DOCS, SAMPLE_CHARS, STEPS = 3000, 3000, 400
+RATE, LATER_RATE = 0.01, 0.004
 #: Stands for the end of a document among the words' hashes.
 END = np.uint64(0xE4D0F7E87)
 
@@ -93,7 +98,13 @@ class WordModel:
         self.layer = Gru(rng, CLASSES + 2, UNITS)  # the last symbol is the start of a document
         self.out = np.zeros((CLASSES + 1, UNITS), np.float32)
         self.bias = np.log(np.append(mass, self.rest) + 1)[:, None].astype(np.float32)
-        self.learn(texts)
+        rows = self.side_by_side(texts)
+        if rows is not None:
+            self.learn(rows, Adam(self.weights, RATE), STEPS)
+
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [*self.layer.weights, self.out, self.bias]
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Places among the frequent words; the place after the last for all others."""
@@ -102,27 +113,30 @@ class WordModel:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, len(self.words))
 
-    def learn(self, texts: list[str]) -> None:
-        """Truncated back-propagation through time over the texts laid end to end in many rows."""
-        if not texts:
-            return
+    def side_by_side(self, texts: list[str]) -> np.ndarray | None:
+        """The classes of all texts, laid end to end and cut into columns; None if that is too little to learn from."""
         hashes, begins = tokens(texts)
+        if len(hashes) <= WINDOW:
+            return None
         symbols = np.insert(self.kinds[self.places(hashes)], begins[:-1], CLASSES + 1)
         lanes = max(1, min(256, len(symbols) // (WINDOW + 1)))
-        rows = np.ascontiguousarray(np.resize(symbols, (lanes, max(WINDOW + 1, len(symbols) // lanes))).T)
-        adam, state = Adam([*self.layer.weights, self.out, self.bias], 0.01), np.zeros((UNITS, lanes), np.float32)
-        at = 0
-        for step in range(STEPS):
-            if at + WINDOW + 1 > len(rows):
+        return np.ascontiguousarray(np.resize(symbols, (lanes, -(-len(symbols) // lanes))).T)
+
+    def learn(self, rows: np.ndarray, adam: Adam, steps: int | None = None) -> None:
+        """Truncated back-propagation through time: once through all rows, or for some steps at a falling rate."""
+        at, state = 0, np.zeros((UNITS, rows.shape[1]), np.float32)
+        for step in range(steps or -(-(len(rows) - 1) // WINDOW)):
+            if at + 1 >= len(rows):
                 at, state = 0, np.zeros_like(state)
-            now, after, notes = rows[at: at + WINDOW], rows[at + 1: at + WINDOW + 1], []
-            h = self.layer.run(now, state, notes)
+            after, notes = rows[at + 1: at + WINDOW + 1], []
+            h = self.layer.run(rows[at: at + len(after)], state, notes)
             slope = softmax(self.out @ h + self.bias, 1)
             real = after <= CLASSES  # the start of the next document isn't predicted
-            steps, lane = np.nonzero(real)
-            slope[steps, after[steps, lane], lane] -= 1
-            slope *= real[:, None, :] / np.float32(now.size)
-            adam.update([*self.layer.learn(notes, self.out.T @ slope), np.einsum("tcn,tun->cu", slope, h), slope.sum((0, 2))[:, None]], min(1.0, 2 * (1 - step / STEPS)))
+            times, lane = np.nonzero(real)
+            slope[times, after[times, lane], lane] -= 1
+            slope *= real[:, None, :] / np.float32(after.size)
+            slopes = [*self.layer.learn(notes, self.out.T @ slope), np.einsum("tcn,tun->cu", slope, h), slope.sum((0, 2))[:, None]]
+            adam.update(slopes, min(1.0, 2 * (1 - step / steps)) if steps else 1.0)
             state, at = h[-1], at + WINDOW
 
     def class_scores(self, kinds: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -157,6 +171,34 @@ def fit(docs: DataFrame, counts: DataFrame) -> tuple[WordModel, int]:
     return WordModel(words, n, n_tokens, n_words, labelled.in_order(rows)["text"].to_pylist()), n_tokens
 
 
+def learn_from_all(model: WordModel, docs: DataFrame) -> None:
+    """Improves the recurrent layer by every document: each task learns from its own, then the weights are averaged."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = copy.deepcopy(sent.value), 0  # a worker keeps the shared one for its next task
+        adam = Adam(model.weights, LATER_RATE)
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for first, last in slices(texts, 2_000_000):
+                rows = model.side_by_side(texts[first:last])
+                if rows is not None:
+                    model.learn(rows, adam)
+                    seen += rows.size
+        if seen:
+            values = np.append(np.concatenate([w.ravel() for w in model.weights]).astype(float), 1.0) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "value"])
+
+    sums = docs.select("text").mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    if sums.num_rows:  # one row for each weight, and the tokens seen
+        values = sums.sort_by("place")["value"].to_numpy()
+        values, at = values[:-1] / values[-1], 0
+        for weight in model.weights:
+            weight[...] = values[at: at + weight.size].reshape(weight.shape)
+            at += weight.size
+    sent.unpersist()
+
+
 _SCORED = "row long, doc_id long, n_tokens long, n_frequent long, base double, model double, others array<long>"
 
 
@@ -175,6 +217,7 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1) -> DataFrame:
     count_words(learned).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("word long, n long").parquet(f"{folder}/counts")
     model, n_tokens = fit(learned, counts)
+    learn_from_all(model, learned)
     sent = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
