@@ -5,6 +5,8 @@ into bands; classes that agree in a band are candidates, and the smallest of a b
 first compared with the leader that it shares most bands with, which joins nearly all copies in one
 pass whose cost grows with their number only. What shares a band and is still apart is then compared
 in full, in blocks of bounded size, but for pairs within the largest part of a group, joined already.
+Where a group fills several blocks, as pages with one template do, short codes of the texts are compared
+first, and only texts with a partner that may be alike enough are fetched.
 With the bands below, two documents of similarity 0.75 are missed with a probability of about 3 in a
 million, more similar ones more rarely still.
 """
@@ -32,6 +34,9 @@ BANDS, BAND_SIZE = 64, 6
 BLOCK = 512
 #: Values that ids are hashed to when texts are picked for comparison; bounds what is broadcast.
 SLOTS = 1 << 20
+#: Bytes of a text's code, one for each coordinate of a sketch. Texts of similarity 0.75 agree in 768 of them on average,
+#: and with a probability of less than one in a million in fewer than ``LEAST_ALIKE``, five standard deviations below.
+CODE_BYTES, LEAST_ALIKE = 1024, 699
 
 _SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
@@ -111,20 +116,71 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes[tied]), pa.array(nodes[first[tied]])], names=["a", "b"])
 
 
+def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The code of each text: a byte for each coordinate of its sketch. All texts have words."""
+    for batch in batches:
+        codes = [mix(sketch(s, CODE_BYTES)).astype(np.uint8).tobytes() for s in shingle_sets(batch.column(1).to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], names=["node", "code"])
+
+
+def may_be_linked(codes: np.ndarray, blocks: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which texts of a cell have a partner with another label and a code alike enough."""
+    found = np.zeros(len(codes), bool)
+    across = blocks.min() != blocks.max()
+    others = np.flatnonzero(blocks == blocks.max())
+    for i in np.flatnonzero(blocks == blocks.min()):
+        if not across:
+            others = np.arange(i + 1, len(codes))
+        near = (np.count_nonzero(codes[others] == codes[i], axis=1) >= LEAST_ALIKE) & (labels[others] != labels[i])
+        found[i] |= near.any()
+        found[others[near]] = True
+    return found
+
+
+def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell that may have a link there; rows come sorted by group and cell."""
+
+    def rows():
+        for batch in batches:
+            yield from zip(*(c.to_pylist() for c in batch.columns))
+
+    for cell, members in groupby(rows(), key=lambda r: r[:3]):
+        _, _, _, blocks, nodes, labels, codes = map(np.array, zip(*((*m[:6], np.frombuffer(m[6], np.uint8)) for m in members)))
+        kept = np.flatnonzero(may_be_linked(codes, blocks, labels))
+        if len(kept):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x] * len(kept), t) for x, t in zip(cell, (pa.int64(), pa.int32(), pa.int32()))]
+                + [pa.array(blocks[kept].astype(np.int32)), pa.array(nodes[kept])], names=["part", "low", "high", "block", "node"])
+
+
+def texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``nodes`` with the ``text`` of each ``node``.
+
+    Only texts whose id may be among the nodes are shuffled: there are ``SLOTS`` values at most to compare with.
+    """
+    slots = nodes.select(F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")).distinct()
+    texts = texts.join(F.broadcast(slots), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) == F.col("slot"), "left_semi")
+    return nodes.join(texts, nodes["node"] == texts["doc_id"]).select(*nodes.columns, "text")
+
+
 def links_in_cells(cells: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``a, b`` between the nodes that meet in a cell, confirmed on their whole texts.
 
     ``cells`` holds ``part, low, high, block, node``: a cell is one ``part, low, high``, in which two
-    different blocks are compared with each other, a single one with itself. Only texts whose id may be
-    among the nodes are shuffled: there are ``SLOTS`` values at most to compare with.
+    different blocks are compared with each other, a single one with itself.
     """
-    slots = cells.select(F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")).distinct()
-    texts = texts.join(F.broadcast(slots), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) == F.col("slot"), "left_semi")
-    filled = cells.join(texts, cells["node"] == texts["doc_id"]).select("part", "low", "high", "block", "node", "text")
+    filled = texts_of(cells.select("part", "low", "high", "block", "node"), texts)
     filled = filled.repartition("part", "low", "high").sortWithinPartitions("part", "low", "high")
     return filled.mapInArrow(confirm, "a long, b long")
 
 
+def likely_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
+    """The rows of ``cells`` whose node may have a link to a node with another label there, by their codes."""
+    filled = cells.join(codes, "node").select("part", "low", "high", "block", "node", "label", "code")
+    filled = filled.repartition("part", "low", "high").sortWithinPartitions("part", "low", "high")
+    return filled.mapInArrow(sift, "part long, low int, high int, block int, node long")
+
+
 def cells_of_leaders(nearest: DataFrame) -> DataFrame:
     """Cells in which each node of ``nearest`` (``node, lead, blocks``) meets its leader and some of its other followers."""
     followers = nearest.select("lead", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "node")
@@ -137,6 +193,7 @@ def cells_of_groups(members: DataFrame, block: int) -> DataFrame:
     """Cells in which all nodes of a group meet, but for those that share the group's most frequent label.
 
     ``members`` holds ``part, node, label``. Blocks of nodes with other labels come first in number.
+    Groups that fit into one block are marked ``small``.
     """
     labels = members.groupBy("part", "label").agg(F.count("*").alias("n"))
     groups = labels.groupBy("part").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("settled"), F.sum("n").alias("n"))
@@ -151,7 +208,7 @@ def cells_of_groups(members: DataFrame, block: int) -> DataFrame:
         "block", F.when(F.col("done"), F.col("open") + F.pmod(spread, F.greatest("closed", F.lit(1)))).otherwise(F.pmod(spread, F.col("open"))).cast("int"))
     last = F.when(F.col("done"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    return placed.select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node")
+    return placed.select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "label", "small")
 
 
 def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -188,7 +245,11 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     rest = known.join(apart, "band", "left_semi").where("node != head").select("node", "head")
     groups = connected_components(rest).join(joined.withColumnRenamed("component", "label"), "node", "left")
     members = groups.select(F.col("component").alias("part"), "node", F.coalesce("label", "node").alias("label"))
-    joined = connected_components(joined.union(links_in_cells(cells_of_groups(members, block), texts)))
+    cells = written(cells_of_groups(members, block), "cells")
+    large = cells.where("not small")
+    codes = written(texts_of(large.select("node").distinct(), texts).select("node", "text").mapInArrow(encode, "node long, code binary"), "codes")
+    cells = written(cells.where("small").select("part", "low", "high", "block", "node").union(likely_cells(large, codes)), "likely-cells")
+    joined = connected_components(joined.union(links_in_cells(cells, texts)))
 
     firsts = classes.select("set_key", "first_id").join(joined, F.col("first_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))

@@ -66,6 +66,20 @@ def test_groups_match_all_pairs(spark, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_pages_with_one_template_are_not_fetched_again(spark):
+    rng = random.Random(8)
+    template = sentence(rng, 150, 10**5)
+    pages = [template + " " + sentence(rng, 100, 10**5) for _ in range(90)]  # similarity about 0.4
+    pages += [edited(rng, pages[3], 2), edited(rng, pages[50], 2)]
+    texts = documents(spark, list(enumerate(pages))).select("doc_id", "text")
+    members = spark.createDataFrame([(0, i, i) for i in range(len(pages))], "part long, node long, label long")
+    cells = near_duplicates.cells_of_groups(members, 10)
+    codes = near_duplicates.texts_of(members.select("node"), texts).mapInArrow(near_duplicates.encode, "node long, code binary")
+    likely = near_duplicates.likely_cells(cells, codes)
+    assert cells.count() > 900 and {r.node for r in likely.collect()} == {3, 90, 50, 91} and likely.count() == 4
+    assert {tuple(sorted(r)) for r in near_duplicates.links_in_cells(likely, texts).collect()} == {(3, 90), (50, 91)}
+
+
 def test_odd_tables(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = documents(spark, [(None, "a b"), (None, None), (3, "a b"), (3, "a b"), (2, None)]).selectExpr("*", "1 as component", "2 as node", "3 as bands")
