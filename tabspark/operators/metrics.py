@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabspark.functions.numeric import sigmoid, softplus
-from tabspark.operators.ranking import running_sums
+from tabspark.operators.ranking import running_sums, with_bucket
+from tabspark.session import work_dir
+from tabspark.sources.tables import write_table
 
-# Resolution of the approximate AUC: bins of width 1/_ASINH_BINS in asinh(score).
-_ASINH_BINS = 4000
+# Accuracy of the sketched quantiles that end the bins of the approximate AUC: ranks are off by 1/10,000 at most.
+_SKETCH_ACCURACY = 10_000
+# Groups whose bins are broadcast: 8 KB each.
+_GROUPS_TO_BROADCAST = 4_000
 
 
 def valid_scores(df: DataFrame, label: str = "label", score: str = "logit") -> DataFrame:
@@ -148,34 +152,36 @@ def auc_without(df: DataFrame, groups: Sequence[str], left_out: str, label: str
 
 
 def approx_roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:
-    """Per group: ROC AUC from scores binned on a fixed asinh grid.
+    """Per group: positives, negatives and the ROC AUC from binned scores, within 0.005 of the exact value.
 
-    Scores within one bin count as ties, so the error is at most half the share of
-    positive-negative pairs sharing a bin. The binned table has at most a few thousand
-    rows per group whatever the data size, so its running sum is a plain window per group.
+    Bins end at sketched quantiles of both classes, so that besides one score that may recur often a bin
+    holds about 1/512 of either class, however close the scores lie. Only pairs that share a bin can be
+    misjudged. A group has at most 1,024 bins, whatever the data size, and their running sum is a plain window.
     """
-    from pyspark.sql import Window
-
     groups = list(groups)
-    binned = df.withColumn("_bin", F.floor(F.asinh(F.col(score)) * F.lit(_ASINH_BINS)).cast("long"))
+
+    def cuts(value: int, n: int) -> Column:
+        probabilities = [i / (n + 1) for i in range(1, n + 1)]
+        found = F.percentile_approx(F.when(F.col(label) == value, F.col(score)), probabilities, _SKETCH_ACCURACY)
+        return F.coalesce(found.cast("array<double>"), F.array_repeat(F.lit(0.0), n))
+
+    ends = df.groupBy(*groups).agg(F.sort_array(F.concat(cuts(1, 511), cuts(0, 512))).alias("_cuts"))
+    ends = write_table(ends.select(*[F.col(g).alias(f"_of_{g}") for g in groups], "_cuts"), work_dir(df.sparkSession, "score-bins"))
+    if ends.count() <= _GROUPS_TO_BROADCAST:
+        ends = F.broadcast(ends)
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    binned = with_bucket(df.select(*groups, label, score).join(ends, same), "_bin", score, "_cuts", 10)
     triples = binned.groupBy(*groups, "_bin").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
     below = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = triples.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
-    agg = ranked.groupBy(*groups).agg(
-        F.sum("_pos").cast("long").alias("positives"),
-        F.sum("_neg").cast("long").alias("negatives"),
-        F.sum(credit).alias("_credit"),
-    )
-    return agg.select(
-        *groups,
-        "positives",
-        "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_credit") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
+    ranked = triples.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    sums = ranked.groupBy(*groups).agg(
+        F.sum("_pos").cast("long").alias("positives"), F.sum("_neg").cast("long").alias("negatives"), pair_credit().alias("_credit")
     )
+    return sums.select(*groups, "positives", "negatives", auc_from_sums("_credit", "positives", "negatives").alias("auc"))
 
 
 def confusion_counts(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "logit") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from tabspark.operators import metrics
@@ -48,6 +49,20 @@ def test_binned_auc_within_tolerance(spark, data_root, folder):
             assert abs(got.auc - auc) <= 0.005
 
 
+def test_binned_auc_of_scores_close_together_and_tied(spark):
+    rng = np.random.default_rng(3)
+    close = [("close", 0.3 + i * 1e-9, int(i >= 6)) for i in range(11)]
+    narrow = [("narrow", 5.0 + 1e-8 * float(rng.normal() + y), y) for y in rng.integers(0, 2, 4000).tolist()]
+    tied = [("tied", float(rng.choice([-700.0, 0.0, 0.0, 0.0, rng.normal() + y, 700.0])), y) for y in rng.integers(0, 2, 4000).tolist()]
+    df = spark.createDataFrame([*close, *narrow, *tied, ("one class", 1.0, 1), (None, 1.0, 1), (None, 0.0, 0)], "g string, logit double, label int")
+    exact = {r.g: r for r in metrics.roc_auc(df, ["g"]).collect()}
+    got = {r.g: r for r in metrics.approx_roc_auc(df, ["g"]).collect()}
+    assert got.keys() == exact.keys() and got["close"].auc == 1.0 and got["one class"].auc is None
+    for g in exact:
+        assert (got[g].positives, got[g].negatives) == (exact[g].positives, exact[g].negatives)
+        assert g == "one class" or abs(got[g].auc - exact[g].auc) <= 0.005
+
+
 def test_metric_edge_cases(spark):
     # Negatives scored 0.1, 0.2, 0.4, 0.5; positives 0.35, 0.5, 0.8 (scores given as logits of those probabilities).
     probs = [(0.1, 0), (0.2, 0), (0.4, 0), (0.5, 0), (0.35, 1), (0.5, 1), (0.8, 1)]
