@@ -17,8 +17,8 @@ from tabspark.session import work_dir
 
 #: Characters that don't count when texts are compared.
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
-#: Buckets of a new index.
-BUCKETS = 32
+#: Least number of buckets of a new index, and the digests that a bucket should hold at most: about 100 MB.
+BUCKETS, BUCKET_ROWS = 32, 2_000_000
 
 
 def text_digest(text: Column) -> Column:
@@ -26,6 +26,11 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
 
 
+def buckets_for(docs: DataFrame) -> int:
+    """Buckets of an index that is to hold the texts of ``docs``: a power of two, more for more documents."""
+    return max(BUCKETS, 1 << (docs.count() // BUCKET_ROWS).bit_length())
+
+
 def open_index(spark: SparkSession, table: str, location: str, buckets: int = BUCKETS) -> str:
     """Registers the index kept at ``location`` as ``table``, new and empty if nothing is there.
 
@@ -43,7 +48,7 @@ def new_index(spark: SparkSession, buckets: int = BUCKETS) -> str:
     return open_index(spark, f"text_digests_{uuid.uuid4().hex}", work_dir(spark, "digest-index"), buckets)
 
 
-def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFrame:
+def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     """Decides for every document of ``docs`` which document with its text stays, and records it.
 
     Texts are equal when they agree without white space. A text that the index knows keeps the
@@ -70,7 +75,8 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFram
 
     known = spark.table(index)
     fresh = groups.join(known.hint("merge"), "digest", "left_anti").select("digest", "keep_id", "n_chars")
-    fresh.repartition(buckets, "digest").write.insertInto(index)
+    buckets = spark.sql(f"DESCRIBE TABLE EXTENDED {index}").where("col_name = 'Num Buckets'").first().data_type
+    fresh.repartition(int(buckets), "digest").write.insertInto(index)
 
     spark.catalog.refreshTable(index)
     decided = groups.select("digest", "group_size").join(spark.table(index).hint("merge"), "digest")

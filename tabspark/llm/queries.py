@@ -28,7 +28,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of texts that are equal without white space."""
-    return digest_index.deduplicate(documents(spark, folder), digest_index.new_index(spark))
+    docs = documents(spark, folder)
+    return digest_index.deduplicate(docs, digest_index.new_index(spark, digest_index.buckets_for(docs)))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

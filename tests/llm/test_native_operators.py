@@ -21,7 +21,7 @@ def digest(text):
 def test_exact_duplicates_match_brute_force(spark):
     rows = [(i, t) for i, t in enumerate(odd_texts() + odd_texts())]
     random.Random(3).shuffle(rows)
-    got = {r.doc_id: r for r in digest_index.deduplicate(documents(spark, rows), digest_index.new_index(spark, 4), 4).collect()}
+    got = {r.doc_id: r for r in digest_index.deduplicate(documents(spark, rows), digest_index.new_index(spark, 4)).collect()}
     groups = defaultdict(list)
     for i, t in rows:
         groups[digest(t)].append((-len(t or ""), i))
@@ -34,14 +34,15 @@ def test_exact_duplicates_match_brute_force(spark):
 
 def test_later_batches_yield_to_the_index(spark):
     index = digest_index.new_index(spark, 4)
-    digest_index.deduplicate(documents(spark, [(1, "a b"), (2, "c")]), index, 4)
-    second = {r.doc_id: r.keep_id for r in digest_index.deduplicate(documents(spark, [(0, "a  b  "), (5, "d"), (6, "d")]), index, 4).collect()}
+    assert digest_index.buckets_for(spark.range(10)) == 32 and digest_index.buckets_for(spark.range(200_000_000)) == 128
+    digest_index.deduplicate(documents(spark, [(1, "a b"), (2, "c")]), index)
+    second = {r.doc_id: r.keep_id for r in digest_index.deduplicate(documents(spark, [(0, "a  b  "), (5, "d"), (6, "d")]), index).collect()}
     assert second == {0: 1, 5: 5, 6: 5}
     assert spark.table(index).count() == 3
 
 
 @pytest.mark.parametrize("job", [
-    lambda d: digest_index.deduplicate(d, digest_index.new_index(d.sparkSession, 4), 4),
+    lambda d: digest_index.deduplicate(d, digest_index.new_index(d.sparkSession, 4)),
     source_mix.take_copies, syncmers.fingerprint_documents])
 def test_empty_table_and_clashing_columns(spark, job):
     empty = spark.createDataFrame([], SCHEMA)
