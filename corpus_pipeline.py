@@ -66,7 +66,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, white space aside: the longest."""
     rows = _numbered(spark, docs)
-    found = digest_index.deduplicate(_by_number(rows), digest_index.new_index(spark))
+    found = digest_index.deduplicate(_by_number(rows), digest_index.new_index(spark, digest_index.buckets_for(rows)))
     return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")), -F.coalesce(F.char_length("doc.text"), F.lit(0)))
 
 
