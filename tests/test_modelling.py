@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabspark.operators import features, splitting
 from tabspark.plans import modelling, modelling_sql
+from tabspark.sources.tables import write_parts
 from tabspark.spec import SUBSCRIBERS
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -132,3 +133,10 @@ def test_split_of_a_row_copied_many_times(spark):
         totals[(r.split, r.label)] = totals.get((r.split, r.label), 0) + r["count"]
     quotas = splitting.split_quotas({0: 520, 1: 20}, 0.2, 0.2)
     assert totals == {(s, c): n for c in (0, 1) for s, n in zip(("test", "val", "train"), (*quotas[c], {0: 520, 1: 20}[c] - sum(quotas[c])))}
+
+
+def test_parts_are_written_without_a_sort(spark, tmp_path):
+    df = spark.createDataFrame([(1, "b", 2.0), (2, "a", None), (3, "b", 4.0)], "n int, part string, x double")
+    back = write_parts(df, str(tmp_path / "parts"), "part", ("a", "b", "c"))
+    assert back.columns == df.columns and sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    assert back.where("part = 'b'").count() == 2 and (tmp_path / "parts" / "part=b").is_dir()
