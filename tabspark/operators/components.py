@@ -46,9 +46,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 def linked_groups(df: DataFrame, node: str, other: str, out: str = "group_id") -> DataFrame:
     """Add ``out``, equal for rows that share a value of ``node`` or ``other``, also by way of other rows.
 
-    Both columns hold digests, which must differ between the two; ``node`` is never null, and a null
-    ``other`` links nothing. The group's name depends on its rows' values alone.
+    ``node`` is a digest and never null; a null ``other`` links nothing. Only values of ``other`` that meet
+    several nodes make links, from each of these nodes to the smallest, so rows that stand alone take no
+    part in the search for components. The group's name is its smallest node.
     """
-    found = connected_components(df.where(F.col(other).isNotNull()).select(node, other))
+    pairs = df.where(F.col(other).isNotNull()).select(node, other).distinct()
+    smallest = pairs.groupBy(other).agg(F.min(node).alias("_least"), F.count("*").alias("_nodes")).where("_nodes > 1")
+    found = connected_components(pairs.join(smallest, other).select(node, "_least"))
     joined = df.join(found.withColumnRenamed("node", node), node, "left")
-    return joined.select(*df.columns, F.md5(F.coalesce("component", node)).alias(out))
+    return joined.select(*df.columns, F.coalesce("component", node).alias(out))

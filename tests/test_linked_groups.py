@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tabspark.operators import components
 from tabspark.operators.components import connected_components, linked_groups
 from tabspark.plans import modelling
 from tabspark.spec import PLACEHOLDER_ID
@@ -41,6 +42,15 @@ def test_rows_linked_through_others(spark):
     assert sorted(map(sorted, groups.values())) == [[1, 2, 3], [4, 5], [6]]
 
 
+def test_rows_that_stand_alone_make_no_links(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(components, "connected_components", lambda df: links.extend(df.collect()) or connected_components(df))
+    rows = [(f"a{i}", f"p{i}") for i in range(50)] + [("a7", "p8"), ("a9", None)]
+    groups = linked_groups(spark.createDataFrame(rows, "attributes string, person string"), "attributes", "person").collect()
+    assert len(groups) == 52 and len({r.group_id for r in groups}) == 49
+    assert {v for link in links for v in link} == {"a7", "a8"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_nobody_stands_in_two_splits(spark, data_root, folder):
     data_dir = str(data_root / folder)
