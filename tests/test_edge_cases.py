@@ -135,3 +135,14 @@ def test_version_differences_by_hand(spark):
     )
     got = {(r.id, r.column_name): (r.versions, r.distinct_values) for r in quality.version_differences(df, "id").collect()}
     assert got == {("k1", "c"): (2, 2), ("k3", "c"): (2, 2)}
+
+
+def test_duplicates_are_grouped_by_hashes_that_tell_nulls_apart(spark, capsys):
+    rows = [("k", None, "a", 0.0), ("k", "a", None, 0.0), ("k", "a", None, -0.0), ("j", None, "a", 0.0), ("j", None, None, None)]
+    df = spark.createDataFrame(rows, "id string, x string, y string, z double")
+    assert quality.duplicate_rows(df).first().duplicate_rows == 1
+    assert quality.duplicates_ignoring_key(df, "id").first()[0] == 2
+    assert sorted(map(tuple, quality.duplicate_id_report(df, "id").collect())) == [("j", 2, 2), ("k", 3, 2)]
+    quality.duplicate_rows(df).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("_hash1" in line and "x#" not in line for line in shuffles)
