@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.numeric import round_half_even
 from tabspark.functions.text import is_blank, parse_number, strip
-from tabspark.operators import profiling, quality
+from tabspark import session
+from tabspark.operators import cleaning, profiling, quality
 from tabspark.sources.tables import read_csv
-from tabspark.spec import SUBSCRIBER_SCHEMA, Rule
+from tabspark.spec import SUBSCRIBER_SCHEMA, SUBSCRIBERS, Rule
 
 
 def test_strip_removes_unicode_white_space(spark):
@@ -146,3 +147,21 @@ def test_duplicates_are_grouped_by_hashes_that_tell_nulls_apart(spark, capsys):
     quality.duplicate_rows(df).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
     assert shuffles and all("_hash1" in line and "x#" not in line for line in shuffles)
+
+
+def test_more_rows_make_more_tasks_of_the_quality_summary(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+    grouped, inside, before = quality.grouped_copies, [], [spark.conf.get(n) for n in names]
+
+    def watched(df, cols):
+        inside.append([spark.conf.get(n) for n in names])
+        return grouped(df, cols)
+
+    monkeypatch.setattr(quality, "grouped_copies", watched)
+    rows = spark.range(200).select(*[(F.col("id") % 150).cast(f.dataType).alias(f.name) for f in SUBSCRIBER_SCHEMA.fields])
+    summary = quality.quality_summary(cleaning.prepare_audit(rows, SUBSCRIBERS), SUBSCRIBERS, rows.columns)
+    values = {r.metric: r.value for r in summary.collect()}
+    assert values["rows"] == 200 and values["duplicate_rows"] == 50
+    assert inside == [["20", session.TASK_BYTES, session.TASK_BYTES]]
+    assert [spark.conf.get(n) for n in names] == before
