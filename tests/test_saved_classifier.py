@@ -60,6 +60,19 @@ def test_retraining_keeps_the_saved_classifier(spark, data_dir):
     assert latest_version(spark, f"{home}/retrained", training.RUN_COMPLETE) and latest_version(spark, f"{home}/choices")
 
 
+def test_scores_come_back_without_their_features(spark, data_dir, monkeypatch):
+    returned, score = [], training.training.score
+
+    def noted(*args, **kwargs):
+        returned.append(score(*args, **kwargs))
+        return returned[-1]
+
+    monkeypatch.setattr(training.training, "score", noted)
+    for job in (training.score_with_model, training.score_new_subscribers, training.evaluate_new_subscriber_scores, training.feature_importance):
+        assert job(spark, data_dir).count() > 0
+    assert len(returned) == 4 and not any("features" in scored.columns for scored in returned)
+
+
 def test_thousands_of_categories(spark):
     names = tuple(sorted(f"c{i}" for i in range(5000)))
     state = features.EncoderState((("x", 1.0, 2.0),), (), (("c", names), ("d", ("nan", "u"))))
